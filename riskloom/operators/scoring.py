@@ -23,6 +23,7 @@ from riskloom.functions import preset
 from riskloom.functions.columns import finite_or_zero
 from riskloom.functions.columns import standardize as standardize_col
 from riskloom.operators.prepare import fitted_transform, upload_sex_num
+from riskloom.session import ship_package
 
 # Largest model (in parameters) accepted for broadcast scoring.
 MAX_PARAMETERS = 50_000_000
@@ -124,6 +125,7 @@ def logit_column(spark: SparkSession, model: Model, inputs: Sequence[Column]) ->
     NULL inputs count as 0.  ReLU follows every layer but the last.
     """
     check_width(model, len(inputs))
+    ship_package(spark)
     bc = spark.sparkContext.broadcast([(w, b) for w, b in model.layers])
 
     @pandas_udf("double")

@@ -63,3 +63,30 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers, once per session.
+
+    Functions used by pandas UDFs and stateful operators are referenced by
+    module name, so executors need the package.  It is zipped on the Spark
+    driver and distributed with ``addPyFile``.
+    """
+    import zipfile
+
+    import riskloom
+
+    sc = spark.sparkContext
+    if getattr(sc, "_riskloom_shipped", False):
+        return
+    root = os.path.dirname(os.path.abspath(riskloom.__file__))
+    folder = tempfile.mkdtemp(prefix="riskloom-pkg-")
+    path = os.path.join(folder, "riskloom.zip")
+    with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as z:
+        for dirpath, _, files in os.walk(root):
+            for f in files:
+                if f.endswith((".py", ".sql")):
+                    full = os.path.join(dirpath, f)
+                    z.write(full, os.path.relpath(full, os.path.dirname(root)))
+    sc.addPyFile(path)
+    sc._riskloom_shipped = True
