@@ -130,19 +130,34 @@ def fit_prepare_v2(split: DataFrame, medians: dict, features: Sequence[str] = pr
     return rows
 
 
+# Rows per training shard before another shard is added.
+ROWS_PER_SHARD = 1_000_000
+
+
+def shard_count(spark: SparkSession, rows: int) -> int:
+    """Training shards: at least the cluster's parallelism, one more per million rows."""
+    return max(spark.sparkContext.defaultParallelism, -(-rows // ROWS_PER_SHARD))
+
+
 def prepared_v2(spark: SparkSession, tables_dir: str, out: str) -> tuple[DataFrame, list[dict]]:
-    """Clean, split and fit the v2 transform; returns the written prepared splits and the state."""
+    """Clean, split and fit the v2 transform; returns the written prepared splits and the state.
+
+    The prepared table is hash-partitioned on the per-line key into
+    training shards, so repeated lines or a hot id never pile into one
+    shard, and every epoch reads the same partitions.
+    """
     train = _applicants(spark, tables_dir, with_line=True)
     medians = prepare.medians_dict(prepare.fit_medians(train))
     base = prepare.random_category(train, preset.SEX_SEED_TRAIN)
     base = base.withColumn("sex_num", prepare.encode_binary(F.col("sex"))).drop("sex")
     base = prepare.impute(prepare.cap_values(base), medians)
     split = prepare.stratified_split(base.select("id", "label", *preset.MODEL_FEATURES, "line_key"))
-    split = _write(split.drop("line_key"), f"{out}/split")
+    split = _write(split, f"{out}/split")
     state = fit_prepare_v2(split, medians)
     _write(_state_table(spark, state), f"{out}/state")
-    x = prepare.fitted_transform(split, state, caps={}, keep=("split", "label"))
-    prepared = _write(x, f"{out}/prepared", partition_by=["split"])
+    x = prepare.fitted_transform(split, state, caps={}, keep=("split", "label", "line_key"))
+    shards = shard_count(spark, split.count())
+    prepared = _write(x.repartition(shards, "line_key"), f"{out}/prepared", partition_by=["split"])
     return prepared.select("split", "id", "label", *preset.MODEL_FEATURES), state
 
 
