@@ -226,7 +226,12 @@ def serve_scores(uploads: DataFrame, model: Model, keys: Sequence[str] = ("uploa
 
 def validate_uploads(uploads: DataFrame, feature_order: Sequence[str],
                      allowed_extra: Sequence[str] = ("id", "label", "sex")) -> DataFrame:
-    """Per uploaded file: rows, missing features, extra columns, bad values, unreadable sex."""
+    """Per uploaded file: rows, missing features, extra columns, bad values, unreadable sex.
+
+    Value checks use each row's own ``present`` list; the column lists use
+    the list of the file's first line (the smallest one on a tie), so they are
+    the same on every run.
+    """
     feats = list(feature_order)
     numeric = [f for f in feats if f != "sex_num"]
 
@@ -247,7 +252,7 @@ def validate_uploads(uploads: DataFrame, feature_order: Sequence[str],
     unknown = sex_file & (F.col("sex").isNull() | ~F.col("sex").isin("male", "female"))
     per_file = uploads.groupBy("upload_id").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.first("present", ignorenulls=True).alias("_present"),
+        F.min(F.struct("row_no", "present"))["present"].alias("_present"),
         F.count_if(nonfinite).alias("nonfinite_rows"),
         F.count_if(nulls).alias("null_rows"),
         F.count_if(unknown).alias("unknown_sex"),
