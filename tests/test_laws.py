@@ -348,3 +348,41 @@ def test_latest_run_errors_name_what_is_missing(spark, sf001):
     want = want.sort_values(["start_time", "run_id"]).iloc[-1]
     got = q.latest_run(spark, sf001, r["name"], r["run_name"]).collect()
     assert [(g["run_id"], pd.Timestamp(g["start_time"])) for g in got] == [(want["run_id"], want["start_time"])]
+
+
+# ------------------------------------------------------------------ CSV files
+
+
+@pytest.mark.parametrize("which", DIRS)
+def test_applicant_csv_round_trip(spark, request, which, tmp_path):
+    from riskloom.sources.csv_files import read_applicant_csv, write_applicant_csv
+
+    d = request.getfixturevalue(which)
+    typed = q.scan_applicants(spark, d)
+    path = str(tmp_path / "applicants_csv")
+    write_applicant_csv(typed, path)
+    back = read_applicant_csv(spark, path)
+    assert back.schema == typed.schema
+    assert back.exceptAll(typed).count() == 0 and typed.exceptAll(back).count() == 0
+
+
+def test_applicant_csv_binds_by_name_and_maps_null_tokens(spark, tmp_path):
+    from riskloom.sources.csv_files import read_applicant_csv
+    from riskloom.sources.tables import MissingColumnError
+
+    # Made-up rows for the test: columns out of order, an NA token, a count written as 2.0.
+    text = (",MonthlyIncome,SeriousDlqin2yrs,age,RevolvingUtilizationOfUnsecuredLines,DebtRatio,"
+            "NumberOfTime30-59DaysPastDueNotWorse,NumberOfOpenCreditLinesAndLoans,NumberOfTimes90DaysLate,"
+            "NumberRealEstateLoansOrLines,NumberOfTime60-89DaysPastDueNotWorse,NumberOfDependents\n"
+            "7,NA,1,45,0.5,0.25,0,6,0,1,0,2.0\n"
+            "8,4200,,30,1.5,3,1,2,0,0,0,NA\n")
+    f = tmp_path / "one.csv"
+    f.write_text(text)
+    rows = {r["id"]: r for r in read_applicant_csv(spark, str(f)).collect()}
+    assert rows[7]["income"] is None and rows[7]["label"] == 1 and rows[7]["dependents"] == 2
+    assert rows[8]["label"] is None and rows[8]["income"] == 4200.0 and rows[8]["dependents"] is None
+    assert rows[8]["utilization"] == 1.5 and rows[8]["age"] == 30
+    bad = tmp_path / "bad.csv"
+    bad.write_text("age,DebtRatio\n40,0.1\n")
+    with pytest.raises(MissingColumnError):
+        read_applicant_csv(spark, str(bad))
