@@ -298,6 +298,37 @@ def train_rows(x: np.ndarray, y: np.ndarray, state: dict, cfg: MLPConfig, n_in:
 # ---------------------------------------------------------------- Spark plumbing
 
 
+# Rows (one per shard) that one task sums in the weight-averaging tree.
+FAN_IN = 64
+
+_UPDATE_SCHEMA = "chunk int, key long, n double, steps_n double, vals array<double>"
+
+
+def _sum_group(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Elementwise sum of at most ``FAN_IN`` row-weighted chunk vectors."""
+    s = np.sum(np.stack([np.asarray(v) for v in pdf["vals"]]), axis=0)
+    return pd.DataFrame({"chunk": [int(pdf["chunk"].iloc[0])], "key": [int(pdf["key"].iloc[0])],
+                         "n": [float(pdf["n"].sum())], "steps_n": [float(pdf["steps_n"].sum())],
+                         "vals": [s.tolist()]})
+
+
+def average_updates(parts: DataFrame, keys: int, fan_in: int = FAN_IN) -> DataFrame:
+    """Row-weighted average per chunk of the shards' updates, as a tree of bounded groups.
+
+    ``parts`` holds one row per (chunk, shard key) with ``n``-weighted
+    values.  Each level groups ``fan_in`` consecutive keys, so no task ever
+    holds more than ``fan_in`` vectors however many shards there are; the
+    last level has one group per chunk.
+    """
+    level = parts
+    while keys > 1:
+        level = level.withColumn("key", F.floor(F.col("key") / F.lit(fan_in)).cast("long"))
+        level = level.groupBy("chunk", "key").applyInPandas(_sum_group, _UPDATE_SCHEMA)
+        keys = -(-keys // fan_in)
+    return level.select("chunk", "n", (F.col("steps_n") / F.col("n")).alias("steps"),
+                        F.transform("vals", lambda x: x / F.col("n")).alias("vals"))
+
+
 def epoch_update(train: DataFrame, features: list[str], label: str, state: dict, cfg: MLPConfig, epoch: int) -> DataFrame:
     """One data-parallel epoch: per-partition training, then row-weighted averaging by chunk."""
     spark = train.sparkSession
@@ -323,20 +354,15 @@ def epoch_update(train: DataFrame, features: list[str], label: str, state: dict,
         chunks = range(0, len(flat), CHUNK)
         yield pd.DataFrame({
             "chunk": [c // CHUNK for c in chunks],
+            "key": [pid] * len(chunks),
             "n": [n] * len(chunks),
-            "steps": [float(steps)] * len(chunks),
+            "steps_n": [float(steps) * n] * len(chunks),
             "vals": [(flat[c:c + CHUNK] * n).tolist() for c in chunks],
         })
 
-    parts = train.select(*features, label).mapInPandas(run, "chunk int, n double, steps double, vals array<double>")
-
-    def total(pdf: pd.DataFrame) -> pd.DataFrame:
-        s = np.sum(np.stack([np.asarray(v) for v in pdf["vals"]]), axis=0)
-        n = pdf["n"].sum()
-        return pd.DataFrame({"chunk": [int(pdf["chunk"].iloc[0])], "n": [n],
-                             "steps": [float((pdf["steps"] * pdf["n"]).sum() / n)], "vals": [(s / n).tolist()]})
-
-    return parts.groupBy("chunk").applyInPandas(total, "chunk int, n double, steps double, vals array<double>")
+    rows = train.select(*features, label)
+    parts = rows.mapInPandas(run, _UPDATE_SCHEMA)
+    return average_updates(parts, rows.rdd.getNumPartitions())
 
 
 def logit_udf(spark, state_params: np.ndarray, state_stats: np.ndarray, n_in: int, cfg: MLPConfig):

@@ -161,3 +161,21 @@ def test_short_training_run_learns_and_keeps_best_epoch(spark, sf001, tmp_path):
     # Quality bar: no worse than the delinquency-count rule score, less 0.02.
     rule = q.roc_auc(spark, sf001).first()["auc"]
     assert result["final"]["validation"]["roc_auc"] >= rule - 0.02
+
+
+def test_weight_averaging_tree_equals_direct_average(spark):
+    rng = np.random.default_rng(3)
+    shards, chunks, width = 150, 3, 5
+    n = rng.integers(1, 50, size=shards).astype(float)
+    vals = rng.normal(size=(shards, chunks, width))
+    steps = rng.integers(1, 9, size=shards).astype(float)
+    rows = [(c, k, float(n[k]), float(steps[k] * n[k]), (vals[k, c] * n[k]).tolist())
+            for k in range(shards) for c in range(chunks)]
+    parts = spark.createDataFrame(rows, mlp._UPDATE_SCHEMA).repartition(7)
+    got = {r["chunk"]: r for r in mlp.average_updates(parts, shards, fan_in=4).collect()}
+    assert sorted(got) == list(range(chunks))
+    for c in range(chunks):
+        want = (vals[:, c, :] * n[:, None]).sum(0) / n.sum()
+        assert np.allclose(got[c]["vals"], want, rtol=1e-12)
+        assert got[c]["n"] == n.sum()
+        assert math.isclose(got[c]["steps"], (steps * n).sum() / n.sum(), rel_tol=1e-12)
