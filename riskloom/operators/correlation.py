@@ -1,9 +1,9 @@
 """Pairwise Pearson and Spearman correlation, each pair over its complete rows.
 
-Pearson is one aggregate of central moments for every pair (``covar_pop``
-and ``var_pop``, numerically stable), each over the rows where both values
-are present; a constant column gives a zero variance and a NULL result
-instead of a division error.
+Pearson takes central moments (``covar_pop`` and ``var_pop``, numerically
+stable) of every pair over the rows where both values are present, from a
+long table of one cell per pair and row; a constant column gives a zero
+variance and a NULL result instead of a division error.
 
 Spearman must rank again for every pair after dropping that pair's missing
 rows.  A pair's row set depends only on which of its columns can be missing,
@@ -11,7 +11,7 @@ its *mask*.  Each row carries a validity signature (a bit per nullable
 column); value counts by ``(column, value, signature)`` give the counts
 under every mask without touching rows again, distributed running totals
 turn them into mid-ranks, and each column's ranks are joined back to the
-rows once.  A final aggregate takes the same moments of the rank columns.
+rows once.  The same long-form moments of the rank columns finish it.
 """
 
 from __future__ import annotations
@@ -63,38 +63,42 @@ class _Masks:
 
 
 def _correlate(rows: DataFrame, masks: _Masks, columns: Sequence[str], value_of) -> DataFrame:
-    """One aggregate: ``covar_pop`` per pair, ``var_pop`` per (column, mask).
+    """Moments of every pair in long form: one ``(pair, x, y)`` cell per pair and row.
 
-    Expressions are written as SQL text so that hundreds of them cost one
-    parse each instead of thousands of round trips to the JVM.
+    Cells where either value is missing are dropped, so each pair's moments
+    cover exactly its complete rows.  The aggregate has four functions
+    grouped by pair, so partial aggregation sends one row per pair and task
+    to the shuffle, and the generated code stays small however many pairs
+    there are.
     """
-    aggs, seen = [], set()
-    for a, b in masks.pairs:
-        m = masks.of(a, b)
-        ins = masks.inside(m)
-        for c in (a, b):
-            if (c, m) not in seen:
-                seen.add((c, m))
-                aggs.append(f"var_pop(IF({ins}, {value_of(c, m)}, NULL)) AS v_{c}_{m}")
-        if a != b:
-            aggs.append(f"covar_pop(IF({ins}, {value_of(a, m)}, NULL), IF({ins}, {value_of(b, m)}, NULL)) AS c_{a}_{b}")
-        aggs.append(f"count_if({ins} AND {value_of(a, m)} IS NOT NULL AND {value_of(b, m)} IS NOT NULL) AS n_{a}_{b}")
-    row = rows.selectExpr(*aggs)
+    spark = rows.sparkSession
     pos = {c: i for i, c in enumerate(columns)}
-    parts = []
-    for a, b in masks.pairs:
-        m = masks.of(a, b)
-        n, va, vb = f"n_{a}_{b}", f"v_{a}_{m}", f"v_{b}_{m}"
-        if a == b:
-            r = f"IF({n} >= 2 AND {va} > 0, 1.0D, CAST(NULL AS DOUBLE))"
-        else:
-            raw = f"try_divide(c_{a}_{b}, sqrt({va} * {vb}))"
-            r = (f"CASE WHEN {n} < 2 OR NOT ({va} > 0) OR NOT ({vb} > 0) THEN CAST(NULL AS DOUBLE) "
-                 f"ELSE greatest(-1.0D, least(1.0D, {raw})) END")
-        for x, y in ((a, b), (b, a)) if a != b else ((a, b),):
-            parts.append(f"'{x}', '{y}', {r}, CAST({n} AS BIGINT), {pos[x] * 1000 + pos[y]}")
-    out = row.selectExpr(f"stack({len(parts)}, {', '.join(parts)}) AS (col_a, col_b, corr, n, _pos)")
-    return out.orderBy("_pos").drop("_pos")
+    pair_ids = {ab: k for k, ab in enumerate(masks.pairs)}
+    cells = F.explode(F.array(*[
+        F.struct(F.lit(k).alias("_pair"), F.expr(value_of(a, masks.of(a, b))).cast("double").alias("x"),
+                 F.expr(value_of(b, masks.of(a, b))).cast("double").alias("y"))
+        for (a, b), k in pair_ids.items()
+    ]))
+    long = rows.select(cells.alias("_cell")).select("_cell._pair", "_cell.x", "_cell.y")
+    long = long.where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    moments = long.groupBy("_pair").agg(
+        F.count(F.lit(1)).alias("n"), F.var_pop("x").alias("vx"), F.var_pop("y").alias("vy"),
+        F.covar_pop("x", "y").alias("cxy"))
+    # Every ordered pair, including those without a complete row (n = 0).
+    ordered = []
+    for (a, b), k in pair_ids.items():
+        ordered.append((k, a, b, pos[a] * 1000 + pos[b], a == b))
+        if a != b:
+            ordered.append((k, b, a, pos[b] * 1000 + pos[a], False))
+    grid = spark.createDataFrame(ordered, "_pair int, col_a string, col_b string, _pos int, _diag boolean")
+    out = grid.join(F.broadcast(moments), "_pair", "left")
+    n = F.coalesce(F.col("n"), F.lit(0)).cast("long")
+    null = F.lit(None).cast("double")
+    raw = F.try_divide(F.col("cxy"), F.sqrt(F.col("vx") * F.col("vy")))
+    corr = (F.when(F.col("_diag"), F.when((n >= 2) & (F.col("vx") > 0), F.lit(1.0)).otherwise(null))
+            .when((n < 2) | ~(F.col("vx") > 0) | ~(F.col("vy") > 0), null)
+            .otherwise(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), raw))))
+    return out.select("col_a", "col_b", corr.alias("corr"), n.alias("n"), "_pos").orderBy("_pos").drop("_pos")
 
 
 def corr_pearson(df: DataFrame, columns: Sequence[str] = preset.PROFILE_COLUMNS,
