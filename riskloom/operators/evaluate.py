@@ -9,7 +9,7 @@ together.  No step sorts all rows in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions import preset
@@ -67,6 +67,51 @@ def threshold_metrics(df: DataFrame, threshold: float = 0.5, score: str = "p", l
     return metrics_from_counts(confusion(df, threshold, score, label), F.lit(float(threshold)))
 
 
+def grid_index(score: Column, steps: int) -> Column:
+    """The largest ``k`` in ``0..steps`` with ``k / steps <= score``; -1 below 0, NULL for NULL.
+
+    ``floor(score * steps)`` can be off by one in floating point, so the
+    candidate is checked against the same ``k / steps`` doubles the
+    thresholds use.
+    """
+    n = F.lit(float(steps))
+    p = nan_to_null(score)
+    b = F.floor(p * n).cast("long")
+    k = (F.when((b + 1).cast("double") / n <= p, b + 1)
+         .when(b.cast("double") / n > p, b - 1)
+         .otherwise(b))
+    return F.when(k > steps, F.lit(steps).cast("long")).when(k < -1, F.lit(-1).cast("long")).otherwise(k)
+
+
+def threshold_sweep(df: DataFrame, steps: int = 100, score: str = "p", label: str = preset.LABEL) -> DataFrame:
+    """Threshold metrics at every threshold ``k / steps``, ``k = 0..steps``, from one aggregate.
+
+    Rows are reduced to positive and negative counts per grid cell (a
+    partial aggregate: at most ``steps + 2`` groups), and running sums over
+    that small table give the counts at or above each threshold, so the
+    rows are read once whatever the grid size and never paired with the
+    grid.  A NULL or NaN score counts in no cell.
+    """
+    spark = df.sparkSession
+    y = F.col(label)
+    cells = df.select(grid_index(F.col(score), steps).alias("k"), y.alias("_y")).where(F.col("k").isNotNull())
+    counts = cells.groupBy("k").agg(F.count_if(F.col("_y") == 1).alias("pos"), F.count_if(F.col("_y") == 0).alias("neg"))
+    empty = spark.range(0, steps + 1).select(F.col("id").alias("k"), F.lit(0).cast("long").alias("pos"),
+                                             F.lit(0).cast("long").alias("neg"))
+    cell = counts.unionByName(empty).groupBy("k").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
+    # At most steps + 2 rows: an unpartitioned window over this table is bounded by the grid.
+    down = Window.orderBy(F.col("k").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    every = Window.partitionBy()
+    c = cell.select(
+        "k", F.sum("pos").over(down).alias("tp"), F.sum("neg").over(down).alias("fp"),
+        F.sum("pos").over(every).alias("_P"), F.sum("neg").over(every).alias("_N"),
+    ).where(F.col("k") >= 0).select(
+        "k", F.col("tp").cast("long").alias("tp"), F.col("fp").cast("long").alias("fp"),
+        (F.col("_P") - F.col("tp")).cast("long").alias("fn"), (F.col("_N") - F.col("fp")).cast("long").alias("tn"))
+    out = metrics_from_counts(c, F.col("k").cast("double") / F.lit(float(steps)))
+    return out.orderBy("threshold")
+
+
 def score_counts(df: DataFrame, score: str = "p", label: str = preset.LABEL) -> DataFrame:
     """One row per distinct score with its positives and negatives."""
     y = F.col(label)

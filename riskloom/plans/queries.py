@@ -257,6 +257,11 @@ def threshold_metrics(spark: SparkSession, d: str, threshold: float = 0.5) -> Da
     return evaluate.threshold_metrics(_rule_scored(spark, d), threshold)
 
 
+def threshold_sweep(spark: SparkSession, d: str, steps: int = 100) -> DataFrame:
+    """Confusion counts and ratios of the rule score at every threshold k/100."""
+    return evaluate.threshold_sweep(_rule_scored(spark, d), steps)
+
+
 def roc_auc(spark: SparkSession, d: str) -> DataFrame:
     """Exact AUC of the rule score."""
     return evaluate.roc_auc(_rule_scored(spark, d))

@@ -288,6 +288,22 @@ SELECT 0.5 AS threshold, tp, fp, fn, tn, CASE WHEN tp + fp + fn + tn = 0 THEN 0.
 FROM r
 """
 
+THRESHOLD_SWEEP_SQL = f"""
+WITH g AS (SELECT CAST(k AS DOUBLE) / 100 AS threshold FROM range(0, 101) t(k)),
+c AS (
+  SELECT threshold, count(p) FILTER (WHERE p >= threshold AND label = 1) AS tp,
+         count(p) FILTER (WHERE p >= threshold AND label = 0) AS fp,
+         count(p) FILTER (WHERE p < threshold AND label = 1) AS fn, count(p) FILTER (WHERE p < threshold AND label = 0) AS tn
+  FROM g CROSS JOIN {_RULE} GROUP BY threshold
+), r AS (
+  SELECT *, CASE WHEN tp + fp = 0 THEN 0.0 ELSE tp / (tp + fp) END AS precision,
+            CASE WHEN tp + fn = 0 THEN 0.0 ELSE tp / (tp + fn) END AS recall FROM c
+)
+SELECT threshold, tp, fp, fn, tn, CASE WHEN tp + fp + fn + tn = 0 THEN 0.0 ELSE (tp + tn) / (tp + fp + fn + tn) END AS accuracy,
+       precision, recall, CASE WHEN precision + recall = 0 THEN 0.0 ELSE 2 * precision * recall / (precision + recall) END AS f1
+FROM r
+"""
+
 ROC_AUC_SQL = f"""
 WITH g AS (SELECT p, count(*) FILTER (WHERE label = 1) AS pos, count(*) FILTER (WHERE label = 0) AS neg FROM {_RULE} GROUP BY p),
 c AS (SELECT pos, neg, coalesce(sum(neg) OVER (ORDER BY p ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS below FROM g)

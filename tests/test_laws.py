@@ -386,3 +386,20 @@ def test_applicant_csv_binds_by_name_and_maps_null_tokens(spark, tmp_path):
     bad.write_text("age,DebtRatio\n40,0.1\n")
     with pytest.raises(MissingColumnError):
         read_applicant_csv(spark, str(bad))
+
+
+def test_grid_index_exact_at_threshold_boundaries(spark):
+    from riskloom.operators import evaluate
+
+    # Made-up scores on and around grid points, where floor(p * 100) is off by one for some.
+    values = [0.29, 0.57, 0.58, 0.07, 1.0, 0.0, -0.1, 1.2, 0.999999, 0.3 - 1e-17, float("nan"), None]
+    df = spark.createDataFrame([(v,) for v in values], "p double")
+    got = [r["k"] for r in df.select(evaluate.grid_index(F.col("p"), 100).alias("k")).collect()]
+    want = []
+    for v in values:
+        if v is None or v != v:
+            want.append(None)
+        else:
+            ks = [k for k in range(101) if k / 100 <= v]
+            want.append(max(ks) if ks else -1)
+    assert got == want
