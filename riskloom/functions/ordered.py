@@ -77,7 +77,7 @@ def running_totals(
     accuracy = max(10_000, 50 * n_buckets)
     sketch = F.percentile_approx("_o", probs, accuracy).alias("_bounds")
     if keys:
-        # One row per group: bounded by the caller's contract on ``keys``.
+        # One row per group of ``keys``, which callers keep to a small, bounded set.
         t = t.join(F.broadcast(t.groupBy(*keys).agg(sketch)), keys)
     else:
         # A single array of at most MAX_BUCKETS values becomes a literal.

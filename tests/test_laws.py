@@ -198,8 +198,7 @@ def test_weighted_log_loss_brute_force(spark, request, which):
     y = x["label"].to_numpy(dtype=float)
     a = table(d, "applicants")["label"].dropna()
     w = (a == 0).sum() / (a == 1).sum()
-    sp = lambda u: np.logaddexp(0.0, u)
-    loss = float(np.mean(w * y * sp(-z) + (1 - y) * sp(z))) if len(y) else None
+    loss = float(np.mean(w * y * np.logaddexp(0.0, -z) + (1 - y) * np.logaddexp(0.0, z))) if len(y) else None
     got = q.weighted_log_loss(spark, d).first()
     assert got["n"] == len(y)
     assert math.isclose(got["pos_weight"], w, rel_tol=1e-9)
