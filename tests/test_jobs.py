@@ -179,3 +179,18 @@ def test_weight_averaging_tree_equals_direct_average(spark):
         assert np.allclose(got[c]["vals"], want, rtol=1e-12)
         assert got[c]["n"] == n.sum()
         assert math.isclose(got[c]["steps"], (steps * n).sum() / n.sum(), rel_tol=1e-12)
+
+
+def test_record_run_history_keeps_runs_and_collapses_repeats(spark, odd, tmp_path):
+    out = str(tmp_path / "store")
+    before = spark.conf.get("spark.sql.mapKeyDedupPolicy")
+    got = training.record_run_history(spark, odd, out).toPandas()
+    assert spark.conf.get("spark.sql.mapKeyDedupPolicy") == before
+    m = pd.read_parquet(os.path.join(odd, "run_metrics.parquet"))
+    per_step = m[m["step"] >= 1].groupby(["run_id", "key", "step"]).size()
+    finals = m[m["key"].str.startswith("final_")].groupby(["run_id", "key"]).size()
+    assert len(got) == len(per_step) + len(finals)
+    assert not got.duplicated(["run_id", "key", "step"]).any()
+    runs = spark.read.parquet(f"{out}/runs").toPandas()
+    assert len(runs) == len(pd.read_parquet(os.path.join(odd, "runs.parquet")))
+    assert all(dict(t)["run.source"] == "riskloom" for t in runs["tags"])
