@@ -32,13 +32,17 @@ ROWS_PER_BUCKET = 500_000
 MAX_BUCKETS = 1024
 
 
+def bucket_count_for(largest_group: int) -> int:
+    """Buckets for a group of at most ``largest_group`` ordered values."""
+    return max(1, min(MAX_BUCKETS, math.ceil((largest_group or 0) / ROWS_PER_BUCKET)))
+
+
 def _bucket_count(df: DataFrame, keys: Sequence[str]) -> int:
     if keys:
         largest = df.groupBy(*keys).count().agg(F.max("count")).first()[0]
     else:
         largest = df.count()
-    largest = largest or 0
-    return max(1, min(MAX_BUCKETS, math.ceil(largest / ROWS_PER_BUCKET)))
+    return bucket_count_for(largest)
 
 
 def running_totals(

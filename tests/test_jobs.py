@@ -194,3 +194,32 @@ def test_record_run_history_keeps_runs_and_collapses_repeats(spark, odd, tmp_pat
     runs = spark.read.parquet(f"{out}/runs").toPandas()
     assert len(runs) == len(pd.read_parquet(os.path.join(odd, "runs.parquet")))
     assert all(dict(t)["run.source"] == "riskloom" for t in runs["tags"])
+
+
+def test_split_metrics_brute_force_with_ties(spark):
+    rng = np.random.default_rng(5)
+    # Made-up logits on a coarse grid so that many tie, across two splits; a third split has one class only.
+    rows = [("train", int(rng.random() < 0.3), float(np.round(rng.normal(), 1))) for _ in range(400)]
+    rows += [("validation", int(rng.random() < 0.2), float(np.round(rng.normal(), 1))) for _ in range(150)]
+    rows += [("holdout", 0, float(np.round(rng.normal(), 1))) for _ in range(20)]
+    df = spark.createDataFrame(rows, "split string, label int, z double")
+    w = 2.5
+    got = training.split_metrics(df, w)
+    for split in ("train", "validation", "holdout"):
+        y = np.array([r[1] for r in rows if r[0] == split], dtype=float)
+        z = np.array([r[2] for r in rows if r[0] == split])
+        loss = np.mean(w * y * np.logaddexp(0, -z) + (1 - y) * np.logaddexp(0, z))
+        hit = z >= 0.0
+        tp, fp = int((hit & (y == 1)).sum()), int((hit & (y == 0)).sum())
+        fn, tn = int((~hit & (y == 1)).sum()), int((~hit & (y == 0)).sum())
+        pos, neg = z[y == 1], z[y == 0]
+        auc = None
+        if len(pos) and len(neg):
+            auc = ((pos[:, None] > neg[None, :]).sum() + 0.5 * (pos[:, None] == neg[None, :]).sum()) / (len(pos) * len(neg))
+        g = got[split]
+        assert math.isclose(g["loss"], loss, rel_tol=1e-9)
+        assert math.isclose(g["accuracy"], (tp + tn) / len(y), rel_tol=1e-12)
+        assert math.isclose(g["precision"], tp / (tp + fp) if tp + fp else 0.0, rel_tol=1e-12, abs_tol=1e-15)
+        assert math.isclose(g["recall"], tp / (tp + fn) if tp + fn else 0.0, rel_tol=1e-12, abs_tol=1e-15)
+        assert math.isclose(g["f1"], 2 * tp / (2 * tp + fp + fn) if tp else 0.0, rel_tol=1e-12, abs_tol=1e-15)
+        assert (g["roc_auc"] is None and auc is None) or math.isclose(g["roc_auc"], auc, rel_tol=1e-12)
