@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -239,14 +239,42 @@ def stratified_split(df: DataFrame, label: str = preset.LABEL, seed: int = prese
             take_col = F.when((F.col(label) == F.lit(lab)) & (F.col("_h") == F.lit(h)), F.lit(take)).otherwise(take_col)
         edge = out.where(cond)
         rest = out.where(~cond)
-        w = Window.partitionBy(label, "_h").orderBy(*[F.col(c) for c in df.columns])
-        edge = edge.withColumn(
-            "split", F.when(F.row_number().over(w) <= take_col, F.lit("validation")).otherwise(F.lit("train"))
-        )
-        out = rest.unionByName(edge)
+        out = rest.unionByName(_settle_tie(edge, list(df.columns), label, take_col).select(*out.columns))
     return out.drop("_h")
 
 
+# Copies of one row that one task rebuilds when a hash tie is settled.
+TIE_SLICE = 1_000_000
+
+
+def _settle_tie(edge: DataFrame, columns: list[str], label: str, take: Column) -> DataFrame:
+    """Give ``split`` to the rows of the quota-boundary hash groups: the first ``take`` go to validation.
+
+    Rows that share a hash are either copies of one row, which are
+    interchangeable, or a true hash collision between a handful of distinct
+    rows.  Rows are reduced to distinct values with their copy counts (a
+    partial aggregate, so a row copied a billion times is one row), the few
+    distinct rows of a group are ordered by value, and each row's copies are
+    rebuilt in slices of at most ``TIE_SLICE`` on separate tasks, the first
+    of them marked validation.
+    """
+    distinct = edge.groupBy("_h", *columns).agg(F.count(F.lit(1)).alias("_copies"))
+    # Distinct rows of one hash group: a collision, so a handful of rows per window partition.
+    w = Window.partitionBy(label, "_h").orderBy(*[F.col(c).asc_nulls_first() for c in columns]).rowsBetween(
+        Window.unboundedPreceding, -1)
+    distinct = distinct.withColumn("_before", F.coalesce(F.sum("_copies").over(w), F.lit(0)))
+    val = F.greatest(F.lit(0), F.least(F.col("_copies"), take - F.col("_before")))
+    distinct = distinct.withColumn("_val", val.cast("long"))
+    slices = F.sequence(F.lit(0).cast("long"), F.floor((F.col("_copies") - 1) / F.lit(TIE_SLICE)).cast("long"))
+    seeds = distinct.select("*", F.explode(slices).alias("_s"))
+    seeds = seeds.withColumn("_start", F.col("_s") * F.lit(TIE_SLICE))
+    seeds = seeds.withColumn("_len", F.least(F.lit(TIE_SLICE).cast("long"), F.col("_copies") - F.col("_start")))
+    seeds = seeds.repartition(int(edge.sparkSession.conf.get("spark.sql.shuffle.partitions")), "_h", "_s")
+    rows = seeds.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_len") - 1)).alias("_i"))
+    in_val = F.col("_start") + F.col("_i") < F.col("_val")
+    return rows.withColumn("split", F.when(in_val, F.lit("validation")).otherwise(F.lit("train")))
+
+
 def split_class_sizes(split: DataFrame, label: str = preset.LABEL) -> DataFrame:
     """Row counts per ``(split, label)`` of a split table."""
     return split.groupBy("split", label).agg(F.count(F.lit(1)).alias("rows"))

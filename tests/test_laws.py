@@ -402,3 +402,20 @@ def test_grid_index_exact_at_threshold_boundaries(spark):
             ks = [k for k in range(101) if k / 100 <= v]
             want.append(max(ks) if ks else -1)
     assert got == want
+
+
+def test_stratified_split_settles_a_hot_group_of_copies(spark):
+    from riskloom.operators import prepare as prep
+
+    # Made-up table: one row copied 1,000 times (one hash group holding most rows) and 250 distinct rows.
+    rows = [(1, 0, 0.5)] * 1000 + [(100 + i, 1, float(i)) for i in range(250)] + [(7, 0, None)] * 3
+    df = spark.createDataFrame(rows, "id long, label int, utilization double").repartition(5)
+    got = prep.stratified_split(df).toPandas()
+    assert len(got) == len(rows)
+    want = quotas({0: 1003, 1: 250})
+    val = got[got["split"] == "validation"]["label"].value_counts().to_dict()
+    assert {k: val.get(k, 0) for k in want} == want
+    # The same multiset of (id, label, split) whatever the partitioning.
+    again = prep.stratified_split(df.coalesce(1)).toPandas()
+    key = ["id", "label", "split"]
+    assert sorted(map(tuple, got[key].values.tolist())) == sorted(map(tuple, again[key].values.tolist()))
