@@ -399,7 +399,7 @@ def latest_run(spark: SparkSession, d: str, experiment: str = "risk_mlp_phase2",
 
 def metric_series(spark: SparkSession, d: str) -> DataFrame:
     """All metric histories numbered in step order."""
-    return runs.metric_series(_t(spark, d, "run_metrics"))
+    return runs.metric_series(_t(spark, d, "run_metrics", with_line=True))
 
 
 def learning_curves(spark: SparkSession, d: str) -> DataFrame:

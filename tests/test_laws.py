@@ -419,3 +419,21 @@ def test_stratified_split_settles_a_hot_group_of_copies(spark):
     again = prep.stratified_split(df.coalesce(1)).toPandas()
     key = ["id", "label", "split"]
     assert sorted(map(tuple, got[key].values.tolist())) == sorted(map(tuple, again[key].values.tolist()))
+
+
+def test_metric_series_numbers_a_heavily_copied_row(spark, tmp_path):
+    from riskloom.operators import runs
+    from riskloom.sources.tables import read_table
+
+    # Made-up metric rows: one row copied 3,000 times inside a run, plus a short ordinary series.
+    ts = pd.Timestamp("2026-01-01 00:00:00")
+    rows = [("r1", "val_loss", 0.5, 2, ts)] * 3000
+    rows += [("r1", "val_loss", 0.9, 1, ts), ("r1", "val_loss", 0.4, 3, ts), ("r2", "val_loss", 0.7, 1, ts)]
+    pdf = pd.DataFrame(rows, columns=["run_id", "key", "value", "step", "timestamp"])
+    pdf["timestamp"] = pdf["timestamp"].astype("datetime64[us]")
+    pdf.to_parquet(tmp_path / "run_metrics.parquet", index=False)
+    got = runs.metric_series(read_table(spark, str(tmp_path), "run_metrics", with_line=True)).toPandas()
+    r1 = got[got["run_id"] == "r1"].sort_values("seq")
+    assert list(r1["seq"]) == list(range(1, 3003))
+    assert list(r1["step"]) == [1] + [2] * 3000 + [3]
+    assert list(got[got["run_id"] == "r2"]["seq"]) == [1]
