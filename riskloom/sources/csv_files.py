@@ -21,10 +21,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskloom.sources.schemas import APPLICANTS
+from riskloom.sources.schemas import APPLICANTS, SCORE_UPLOADS
 from riskloom.sources.tables import MissingColumnError
 
 # Column names of the distributed credit data set, mapped to the names used here.
@@ -85,3 +85,52 @@ def write_applicant_csv(df: DataFrame, path: str, names: Mapping[str, str] = SOU
     back = {v: k for k, v in names.items()}
     cols = [F.col(c).alias("" if c == "id" else back.get(c, c)) for c in df.columns]
     df.select(*cols).write.mode("overwrite").option("header", True).csv(path)
+
+
+# Column names of uploaded files: the data set's names plus the synthetic category columns.
+UPLOAD_NAMES = {**SOURCE_NAMES, "Sex": "sex", "Sex_num": "sex_num"}
+
+
+def read_upload_csv(spark: SparkSession, path: str, upload_id: int | None = None,
+                    names: Mapping[str, str] = UPLOAD_NAMES) -> DataFrame:
+    """Uploaded header CSV file(s) as rows of the upload table, ready for the serving path.
+
+    All files under ``path`` must share one header.  ``present`` lists the
+    header's columns under the names used here, in header order; columns the
+    file lacks are NULL.  ``row_no`` is each row's 0-based line within its
+    file, from per-split row counts of the scan (splits are numbered by
+    their byte offset in the file), so no task sees a whole file.
+    ``upload_id`` defaults to a hash of the file path; ``uploaded_at`` is the
+    file's modification time.
+    """
+    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    by_target: dict[str, str] = {}
+    for col in raw.columns:
+        target = "id" if col in INDEX_NAMES else names.get(col, col)
+        if target in by_target:
+            raise ValueError(f"columns {by_target[target]!r} and {col!r} both map to {target!r}")
+        by_target[target] = col
+    scan = raw.select(
+        "*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_block"),
+        F.col("_metadata.file_modification_time").alias("_mtime"), F.monotonically_increasing_id().alias("_mono"))
+    # One row per file split: bounded by the number of input partitions.
+    splits = scan.groupBy("_file", "_block").agg(F.min("_mono").alias("_m0"), F.count(F.lit(1)).alias("_c"))
+    earlier = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("_off", F.coalesce(F.sum("_c").over(earlier), F.lit(0)))
+    rows = scan.join(splits, ["_file", "_block"])
+    uid = F.lit(int(upload_id)) if upload_id is not None else F.abs(F.xxhash64("_file"))
+    cols = [
+        uid.cast("long").alias("upload_id"),
+        (F.col("_off") + F.col("_mono") - F.col("_m0")).cast("int").alias("row_no"),
+        F.col("_mtime").cast("timestamp_ntz").alias("uploaded_at"),
+        F.array(*[F.lit(t) for t in by_target]).cast("array<string>").alias("present"),
+    ]
+    for f in SCORE_UPLOADS.fields[4:]:
+        if f.name not in by_target:
+            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
+        elif f.dataType.typeName() == "string":
+            c = F.col(f"`{by_target[f.name]}`")
+            cols.append(F.when(c == F.lit(""), F.lit(None)).otherwise(c).alias(f.name))
+        else:
+            cols.append(_text_to(F.col(f"`{by_target[f.name]}`"), f.dataType).alias(f.name))
+    return rows.select(*cols)

@@ -437,3 +437,50 @@ def test_metric_series_numbers_a_heavily_copied_row(spark, tmp_path):
     assert list(r1["seq"]) == list(range(1, 3003))
     assert list(r1["step"]) == [1] + [2] * 3000 + [3]
     assert list(got[got["run_id"] == "r2"]["seq"]) == [1]
+
+
+def test_upload_csv_scores_like_the_upload_table(spark, sf001, tmp_path):
+    from riskloom.operators import scoring
+    from riskloom.sources.csv_files import UPLOAD_NAMES, read_upload_csv
+
+    uploads = table(sf001, "score_uploads")
+    model = q.prod_model(spark, sf001)
+    back = {v: k for k, v in UPLOAD_NAMES.items()}
+    by_columns = uploads.groupby(uploads["present"].map(tuple))["upload_id"].min()
+    for uid in list(by_columns.values)[:3]:
+        g = uploads[uploads["upload_id"] == uid].sort_values("row_no")
+        present = list(g["present"].iloc[0])
+        out = g[present].rename(columns={c: ("" if c == "id" else back.get(c, c)) for c in present})
+        folder = tmp_path / f"upload_{uid}"
+        folder.mkdir()
+        out.to_csv(folder / "upload.csv", index=False)
+        rows = read_upload_csv(spark, str(folder), upload_id=int(uid))
+        got = scoring.serve_scores(rows, model).select("row_no", "id", "prob_default").toPandas()
+        original = spark.read.parquet(os.path.join(sf001, "score_uploads.parquet")).where(F.col("upload_id") == int(uid))
+        want = scoring.serve_scores(original, model).select("row_no", "id", "prob_default").toPandas()
+        # The file's lines are the table rows in row_no order; a repeated row is a further line.
+        got = got.sort_values("row_no").reset_index(drop=True)
+        want = want.sort_values("row_no", kind="stable").reset_index(drop=True)
+        assert list(got["row_no"]) == list(range(len(want)))
+        assert np.allclose(got["prob_default"], want["prob_default"], rtol=1e-12, atol=1e-15)
+
+
+def test_upload_csv_row_numbers_across_many_splits(spark, sf0001, tmp_path):
+    from riskloom.sources.csv_files import read_upload_csv
+
+    a = table(sf0001, "applicants")
+    # The id column is replaced by the line number so each row can be checked against its line.
+    a["id"] = range(len(a))
+    a.rename(columns={"id": "", "utilization": "RevolvingUtilizationOfUnsecuredLines"}).to_csv(
+        tmp_path / "big.csv", index=False)
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8192")
+    try:
+        rows = read_upload_csv(spark, str(tmp_path / "big.csv"))
+        assert rows.rdd.getNumPartitions() > 5
+        got = rows.select("row_no", "id", "utilization").toPandas()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert sorted(got["row_no"]) == list(range(len(a)))
+    assert (got["row_no"] == got["id"]).all()
+    assert got["utilization"].notna().sum() == a["utilization"].notna().sum()
