@@ -94,7 +94,10 @@ def threshold_sweep(df: DataFrame, steps: int = 100, score: str = "p", label: st
     """
     spark = df.sparkSession
     y = F.col(label)
-    cells = df.select(grid_index(F.col(score), steps).alias("k"), y.alias("_y")).where(F.col("k").isNotNull())
+    # NULL and NaN scores fall in a NULL cell, kept out of every count below.  It is not filtered
+    # away here: a filter on the cell would be pushed below its projection and repeat the index
+    # expression in the scan's predicate.
+    cells = df.select(grid_index(F.col(score), steps).alias("k"), y.alias("_y"))
     counts = cells.groupBy("k").agg(F.count_if(F.col("_y") == 1).alias("pos"), F.count_if(F.col("_y") == 0).alias("neg"))
     empty = spark.range(0, steps + 1).select(F.col("id").alias("k"), F.lit(0).cast("long").alias("pos"),
                                              F.lit(0).cast("long").alias("neg"))
@@ -102,9 +105,12 @@ def threshold_sweep(df: DataFrame, steps: int = 100, score: str = "p", label: st
     # At most steps + 2 rows: an unpartitioned window over this table is bounded by the grid.
     down = Window.orderBy(F.col("k").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     every = Window.partitionBy()
+    # The NULL cell sorts last, so the running sums of real cells never include it.
+    known = F.col("k").isNotNull()
     c = cell.select(
         "k", F.sum("pos").over(down).alias("tp"), F.sum("neg").over(down).alias("fp"),
-        F.sum("pos").over(every).alias("_P"), F.sum("neg").over(every).alias("_N"),
+        F.sum(F.when(known, F.col("pos"))).over(every).alias("_P"),
+        F.sum(F.when(known, F.col("neg"))).over(every).alias("_N"),
     ).where(F.col("k") >= 0).select(
         "k", F.col("tp").cast("long").alias("tp"), F.col("fp").cast("long").alias("fp"),
         (F.col("_P") - F.col("tp")).cast("long").alias("fn"), (F.col("_N") - F.col("fp")).cast("long").alias("tn"))

@@ -484,3 +484,22 @@ def test_upload_csv_row_numbers_across_many_splits(spark, sf0001, tmp_path):
     assert sorted(got["row_no"]) == list(range(len(a)))
     assert (got["row_no"] == got["id"]).all()
     assert got["utilization"].notna().sum() == a["utilization"].notna().sum()
+
+
+def test_threshold_sweep_ignores_missing_scores(spark):
+    from riskloom.operators import evaluate
+
+    # Made-up scores with ties on grid points, NULL and NaN scores, and values outside [0, 1].
+    rows = [(0.29, 1), (0.29, 0), (0.5, 1), (0.73, 0), (None, 1), (float("nan"), 0), (-0.2, 0), (1.3, 1), (0.0, 1)]
+    df = spark.createDataFrame(rows, "p double, label int")
+    got = {round(r["threshold"], 2): r for r in evaluate.threshold_sweep(df, 10).collect()}
+    assert sorted(got) == [k / 10 for k in range(11)]
+    scored = [(p, y) for p, y in rows if p is not None and p == p]
+    for k in range(11):
+        t = k / 10
+        tp = sum(1 for p, y in scored if p >= t and y == 1)
+        fp = sum(1 for p, y in scored if p >= t and y == 0)
+        fn = sum(1 for p, y in scored if p < t and y == 1)
+        tn = sum(1 for p, y in scored if p < t and y == 0)
+        r = got[round(t, 2)]
+        assert (r["tp"], r["fp"], r["fn"], r["tn"]) == (tp, fp, fn, tn), t
