@@ -30,24 +30,24 @@ UNKNOWN = "und"
 BUCKET_BITS = 16
 BUCKETS = 1 << BUCKET_BITS
 ORDERS = 4
-NOT_LETTERS = re.compile(r"[\W\d_]+")
+LETTERS = re.compile(r"[^\W\d_]+")
 PIECE = 100_000
 
 
 def ngram_counts(text: str | None) -> np.ndarray:
     """How often each n-gram bucket occurs in the whole text."""
-    counts = np.zeros(BUCKETS, np.int64)
-    letters = NOT_LETTERS.sub(" ", text.lower()).strip() if text else ""
+    letters = " ".join(LETTERS.findall(text.lower())) if text else ""
     if not letters:
-        return counts
+        return np.zeros(BUCKETS, np.int64)
+    counts = 0
     codes = np.frombuffer(f" {letters} ".encode("utf-32-le", "surrogatepass"), "<u4")
     for start in range(0, len(codes), PIECE):  # pieces overlap by what a run needs, so none is lost or counted twice
         piece = codes[start:start + PIECE + ORDERS - 1].astype(np.uint64)
-        hashed = np.zeros(len(piece), np.uint64)
+        hashed, found = np.zeros(len(piece), np.uint64), []
         for order in range(1, ORDERS + 1):
             hashed = hashed[:len(piece) - order + 1] * np.uint64(0x9E3779B97F4A7C15) + piece[order - 1:] + np.uint64(order)
-            own = (hashed * np.uint64(0xD6E8FEB86659FD93))[:PIECE] >> np.uint64(64 - BUCKET_BITS)
-            counts += np.bincount(own.astype(np.int64), minlength=BUCKETS)
+            found.append((hashed[:PIECE] * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(64 - BUCKET_BITS))
+        counts = counts + np.bincount(np.concatenate(found).astype(np.int64), minlength=BUCKETS)
     return counts
 
 
@@ -63,7 +63,7 @@ def _count_documents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def features(text: str | None, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     counts = ngram_counts(text)
-    buckets = np.flatnonzero(counts)
+    buckets = np.flatnonzero(counts > 0)
     values = np.log1p(counts[buckets]) * idf[buckets]
     norm = np.sqrt(values @ values)
     return buckets, values / norm if norm else values

@@ -1,6 +1,7 @@
 """Toxicity scores from a factorization machine over hashed terms.
 
-A text is the set of its lower-case words, hashed to buckets.  Besides a weight
+A text is the set of its lower-case words and their first four, five and six
+letters (inflected insults share a stem), hashed to buckets.  Besides a weight
 per term the model has a short vector per term; the product of two vectors is
 the weight of the pair, so an insult next to the mention of a group can count
 for more than both alone.  Linear weights follow the regularised leader, whose
@@ -25,17 +26,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm.language import held_out
-from riskloom.llm.tables import WordHashes, uniform
+from riskloom.llm.tables import WORD, WordHashes, uniform
 from riskloom.session import ship_package
 
 BUCKET_BITS = 20
 BUCKETS = 1 << BUCKET_BITS
 FACTORS = 4
+STEMS = (4, 5, 6)
 
 
 def terms(hashes: WordHashes, text: str | None) -> np.ndarray:
-    """The distinct term buckets of a text."""
-    return np.unique(hashes.of(text) >> np.uint64(64 - BUCKET_BITS)).astype(np.int32)
+    """The distinct buckets of a text's words and word beginnings, in order."""
+    found = set(WORD.findall(text.lower())) if text else set()
+    found |= {f"{word[:n]}-" for word in found for n in STEMS if len(word) > n}
+    return np.unique(np.fromiter(map(hashes.__getitem__, found), np.uint64, len(found)) >> np.uint64(64 - BUCKET_BITS)).astype(np.int32)
 
 
 @dataclass
@@ -54,11 +58,17 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.clip(self.bias + self.weights[at].sum() + (total @ total - (v * v).sum()) / 2, -50, 50))))
 
 
-def train_machine(rows: list[tuple[int, np.ndarray]], least_rows: int = 5, epochs: int = 12, alpha: float = 0.15, l1: float = 6.0,
-                  rate: float = 0.05, decay: float = 2e-3) -> ToxicityModel:
-    """Fit rows ``(label, terms)``; terms in fewer than ``least_rows`` rows carry no evidence."""
-    every, counts = np.unique(np.concatenate([t for _, t in rows]), return_counts=True) if rows else (np.zeros(0, np.int32),) * 2
-    known = every[counts >= least_rows]
+def train_machine(rows: list[tuple[int, np.ndarray]], least_rows: int = 5, least_bias: float = 2.5, epochs: int = 5, alpha: float = 0.5,
+                  l1: float = 6.0, rate: float = 0.05, decay: float = 2e-3) -> ToxicityModel:
+    """Fit rows ``(label, terms)``.
+
+    A term takes part if at least ``least_rows`` rows hold it and its share of
+    label 1 differs from the overall share by ``least_bias`` standard errors.
+    """
+    every, at, counts = np.unique(np.concatenate([t for _, t in rows]), return_inverse=True, return_counts=True)
+    ones = np.bincount(at, np.repeat([float(y) for y, _ in rows], [len(t) for _, t in rows]), len(every))
+    share = np.mean([y for y, _ in rows])
+    known = every[(counts >= least_rows) & (np.abs(ones - counts * share) >= least_bias * np.sqrt(counts * share * (1 - share)))]
     rows = [(y, np.searchsorted(known, t[np.isin(t, known, assume_unique=True)])) for y, t in rows]
     z, n = np.zeros(len(known)), np.zeros(len(known))
     v = np.random.default_rng(5).normal(0, 0.01, (len(known), FACTORS))
