@@ -34,14 +34,14 @@ FOUND = "array<struct<item_id:long,similarity:double,at:long>>"
 
 
 def stride(window: int) -> int:
-    return max(1, window // 8)
+    return max(1, window // 4)
 
 
 def window_of(words: int) -> int:
-    """The longest of the window lengths in use (each 15 % above the last) that fits an item at every offset."""
+    """The longest of the window lengths in use (each 30 % above the last) that fits an item at every offset."""
     best, size = min(words, SHINGLE), SHINGLE
     while size + stride(size) - 1 <= words:
-        best, size = size, max(size + 1, size * 23 // 20)
+        best, size = size, max(size + 1, size * 13 // 10)
     return best
 
 
