@@ -94,10 +94,11 @@ class ItemIndex:
                 starts = np.arange(0, min(CHUNK, len(sums) - window), stride(window))
                 text = np.searchsorted(ends, low + starts, "right")
                 inside = low + starts + window <= ends[np.minimum(text, len(ends) - 1)]
-                starts, text = starts[inside], text[inside]
-                if not len(starts):
+                if not inside.any():
                     continue
-                own = fingerprints(sums, starts, window)
+                step = stride(window)
+                own = np.packbits(sums[window::step][:len(starts)] > sums[::step][:len(starts)], axis=1).view(np.uint64).ravel()[inside]
+                starts, text = starts[inside], text[inside]
                 for byte, (order, first) in zip(own.view(np.uint8).reshape(-1, 8).T, tables):
                     n = first[byte.astype(int) + 1] - first[byte]
                     at = np.repeat(np.arange(len(own)), n)
