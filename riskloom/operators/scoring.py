@@ -122,11 +122,15 @@ def check_width(model: Model, width: int) -> None:
 def logit_column(spark: SparkSession, model: Model, inputs: Sequence[Column]) -> Column:
     """The model's output logit for each row, from its ordered input columns.
 
-    NULL inputs count as 0.  ReLU follows every layer but the last.
+    NULL inputs count as 0.  The activation stored with the model (ReLU if
+    none is) follows every layer but the last.
     """
+    from riskloom.operators.mlp import _act
+
     check_width(model, len(inputs))
     ship_package(spark)
     bc = spark.sparkContext.broadcast([(w, b) for w, b in model.layers])
+    activation = model.registry_row.get("activation") or "relu"
 
     @pandas_udf("double")
     def _forward(x: pd.DataFrame) -> pd.Series:
@@ -136,7 +140,7 @@ def logit_column(spark: SparkSession, model: Model, inputs: Sequence[Column]) ->
         for k, (w, b) in enumerate(layers):
             h = h @ w.T + b
             if k < len(layers) - 1:
-                np.maximum(h, 0.0, out=h)
+                h = _act(h, activation)
         return pd.Series(h[:, 0])
 
     return _forward(F.struct(*[c.alias(f"x{i}") for i, c in enumerate(inputs)]))

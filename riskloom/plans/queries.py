@@ -224,13 +224,13 @@ def target_correlation(spark: SparkSession, d: str) -> DataFrame:
 
 def stratified_split(spark: SparkSession, d: str) -> DataFrame:
     """Seeded 80/20 split of labelled lines with exact class quotas."""
-    a = _applicants(spark, d, with_line=True)
+    a = _applicants(spark, d)
     return prepare.stratified_split(a).select("id", "label", "split")
 
 
 def split_class_sizes(spark: SparkSession, d: str) -> DataFrame:
     """Rows per split and label after the stratified split."""
-    a = _applicants(spark, d, with_line=True)
+    a = _applicants(spark, d)
     return prepare.split_class_sizes(prepare.stratified_split(a).select("label", "split"))
 
 
