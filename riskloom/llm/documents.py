@@ -5,10 +5,10 @@ count times the mean inverse document frequency of its words; frequencies come
 from all documents, in a hashed table of fixed size.  Improved consistent weighted
 sampling draws shingles so that two documents agree in a draw with probability
 equal to their weighted Jaccard similarity.  Draws are joined to bands, and
-documents that agree in a band are candidates.  Within a band's bucket each
-document is compared with the first and the last member, never with all, and the
-similarity of every candidate pair is then computed exactly from both texts.
-Rounds repeat on buckets whose members are not yet settled.
+documents that agree in a band are candidates.  In a bucket of more than
+``SMALL_BUCKET`` texts each is compared with the first and the last of them, never
+with all, and rounds repeat on the texts that this has not settled.  The
+similarity of every candidate pair is computed exactly from both texts.
 
 Documents with the same words in the same order are one text and are compared
 once.  Defined results: case and punctuation are ignored; null and wordless texts
@@ -36,6 +36,7 @@ ROWS = 4
 DF_BITS = 16
 DRAW_BITS = 16
 GROUP = 64
+SMALL_BUCKET = 8
 
 
 def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -137,9 +138,11 @@ def group_documents(spark: SparkSession, docs: DataFrame, similarity: float = 0.
     members = texts.select("key", F.posexplode("bands").alias("band", "value")).select("key", F.xxhash64("band", "value").alias("bucket"))
     links = None
     while True:
-        buckets = members.groupBy("bucket").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high")
+        buckets = members.groupBy("bucket").agg(F.min("key").alias("low"), F.max("key").alias("high"), F.count("*").alias("n")).where("low < high")
         members = materialize(members.join(buckets, "bucket"), "buckets")
-        pairs = members.select(F.col("low").alias("a"), F.col("key").alias("b")).union(members.select("key", "high")).where("a < b").distinct()
+        few, members = members.where(F.col("n") <= SMALL_BUCKET), members.where(F.col("n") > SMALL_BUCKET)
+        pairs = few.select("bucket", F.col("key").alias("a")).join(few.select("bucket", F.col("key").alias("b")), "bucket").select("a", "b")
+        pairs = pairs.union(members.select("low", "key")).union(members.select("key", "high")).where("a < b").distinct()
         pairs = materialize(pairs if links is None else pairs.join(tested, ["a", "b"], "left_anti"), "candidates")
         if pairs.isEmpty():
             break
