@@ -8,7 +8,8 @@ equal to their weighted Jaccard similarity.  Draws are joined to bands, and
 documents that agree in a band are candidates.  In a bucket of more than
 ``SMALL_BUCKET`` texts each is compared with the first and the last of them, never
 with all, and rounds repeat on the texts that this has not settled.  The
-similarity of every candidate pair is computed exactly from both texts.
+similarity of every candidate pair is computed exactly from both texts.  With each
+round larger buckets are compared in full, so their number stays small.
 
 Documents with the same words in the same order are one text and are compared
 once.  Defined results: case and punctuation are ignored; null and wordless texts
@@ -37,15 +38,15 @@ DF_BITS = 16
 DRAW_BITS = 16
 GROUP = 64
 SMALL_BUCKET = 8
+#: By this factor the buckets that are compared in full grow from round to round, so few rounds settle texts that are like no other.
+GROWTH = 8
 
 
 def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     hashes, total, n = WordHashes(), np.zeros(1 << DF_BITS, np.int64), 0
     for batch in batches:
         for text in batch["text"]:
-            seen = np.zeros(1 << DF_BITS, bool)
-            seen[(hashes.of(text) >> np.uint64(64 - DF_BITS)).astype(np.int64)] = True
-            total += seen
+            total[np.unique((hashes.of(text) >> np.uint64(64 - DF_BITS)).astype(np.int64))] += 1
         n += len(batch)
     found = np.flatnonzero(total)
     yield pd.DataFrame({"bucket": np.append(found, -1), "n": np.append(total[found], n)})
@@ -136,27 +137,29 @@ def group_documents(spark: SparkSession, docs: DataFrame, similarity: float = 0.
     texts = rows.where("key is not null").groupBy("key").agg(F.min(F.struct("doc_id", "row")).alias("first"), F.min("bands").alias("bands"))
     texts = materialize(texts.select("key", "first.*", "bands"), "distinct-texts")
     members = texts.select("key", F.posexplode("bands").alias("band", "value")).select("key", F.xxhash64("band", "value").alias("bucket"))
-    links = None
+    links, tested, groups, limit = None, None, None, SMALL_BUCKET
     while True:
         buckets = members.groupBy("bucket").agg(F.min("key").alias("low"), F.max("key").alias("high"), F.count("*").alias("n")).where("low < high")
         members = materialize(members.join(buckets, "bucket"), "buckets")
-        few, members = members.where(F.col("n") <= SMALL_BUCKET), members.where(F.col("n") > SMALL_BUCKET)
+        few, members = members.where(F.col("n") <= limit), members.where(F.col("n") > limit)
         pairs = few.select("bucket", F.col("key").alias("a")).join(few.select("bucket", F.col("key").alias("b")), "bucket").select("a", "b")
         pairs = pairs.union(members.select("low", "key")).union(members.select("key", "high")).where("a < b").distinct()
-        pairs = materialize(pairs if links is None else pairs.join(tested, ["a", "b"], "left_anti"), "candidates")
-        if pairs.isEmpty():
-            break
+        pairs = materialize(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"), "candidates")
+        tested = pairs if tested is None else tested.union(pairs)
         checked = materialize(_similar(docs, texts, pairs, idf, similarity), "similar")
-        tested = pairs if links is None else tested.union(pairs)
-        links = checked if links is None else links.union(checked)
-        groups = connected_components(links)
-        near = lambda name: groups.select(F.col("node").alias(name), F.col("component").alias(f"{name}_group"))
-        members = members.join(near("key"), "key", "left").join(near("low"), "low", "left").join(near("high"), "high", "left")
-        settled = (F.col("key") == F.col("low")) | (F.col("key") == F.col("high")) | F.col("key_group").eqNullSafe(F.col("low_group")) & F.col("key_group").isNotNull() | (
-            F.col("key_group").eqNullSafe(F.col("high_group")) & F.col("key_group").isNotNull())
-        members = members.where(~settled).select("key", "bucket")
+        if not checked.isEmpty():
+            links = checked if links is None else links.union(checked)
+            groups = connected_components(links)
+        if members.isEmpty():
+            break
+        if groups is not None:
+            near = lambda name: groups.select(F.col("node").alias(name), F.col("component").alias(f"{name}_group"))
+            members = members.join(near("key"), "key", "left").join(near("low"), "low", "left").join(near("high"), "high", "left").where(
+                ~F.coalesce((F.col("key_group") == F.col("low_group")), F.lit(False)) & ~F.coalesce(F.col("key_group") == F.col("high_group"), F.lit(False)))
+        members = members.where("key != low and key != high").select("key", "bucket")
+        limit *= GROWTH
     named = texts.select("key", "doc_id", "row")
-    named = named.withColumn("component", F.col("key")) if links is None else named.join(
+    named = named.withColumn("component", F.col("key")) if groups is None else named.join(
         groups.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
     first = named.groupBy("component").agg(F.min(F.struct("doc_id", "row")).alias("first"))
     classes = named.join(first, "component").select("key", F.col("first.doc_id").alias("class_id"), F.col("first.row").alias("kept_row"))
