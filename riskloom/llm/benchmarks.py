@@ -99,16 +99,18 @@ class ItemIndex:
                 step = stride(window)
                 own = np.packbits(sums[window::step][:len(starts)] > sums[::step][:len(starts)], axis=1).view(np.uint64).ravel()[inside]
                 starts, text = starts[inside], text[inside]
+                close = []
                 for byte, (order, first) in zip(own.view(np.uint8).reshape(-1, 8).T, tables):
                     n = first[byte.astype(int) + 1] - first[byte]
                     at = np.repeat(np.arange(len(own)), n)
                     entry = order[np.arange(len(at)) - np.repeat(np.cumsum(n) - n - first[byte], n)]
                     near = np.bitwise_count(own[at] ^ prints[entry]) <= RADIUS
-                    for a, e in zip(at[near], entry[near]):
-                        t, k = int(text[a]), int(items[e])
-                        start = max(low + int(starts[a]) - int(offsets[e]), int(begins[t]))
-                        if found.get((t, k, start)) is None:
-                            found[t, k, start] = self.similarity(k, words[start:min(start + self.words[k], ends[t])])
+                    close.append(at[near] * len(prints) + entry[near])
+                at, entry = np.divmod(np.unique(np.concatenate(close)), len(prints))  # close fingerprints agree in several bytes
+                start = np.maximum(low + starts[at] - offsets[entry], begins[text[at]])
+                for t, k, start in set(zip(text[at].tolist(), items[entry].tolist(), start.tolist())):
+                    if (t, k, start) not in found:
+                        found[t, k, start] = self.similarity(k, words[start:min(start + self.words[k], ends[t])])
         best: dict = {}
         for (t, k, start), s in found.items():
             if s >= self.threshold and (s, -start) > best.get((t, k), (0.0, 0)):
@@ -117,7 +119,10 @@ class ItemIndex:
 
     def similarity(self, k: int, passage: np.ndarray) -> float:
         """The weighted share of an item's shingles that a passage holds."""
-        held = np.isin(self.shingles[k], shingle_hashes(passage, min(SHINGLE, self.words[k])))
+        own, other = self.shingles[k], shingle_hashes(passage, min(SHINGLE, self.words[k]))
+        at = np.minimum(np.searchsorted(own, other), len(own) - 1)
+        held = np.zeros(len(own), bool)
+        held[at[own[at] == other]] = True
         return float(self.weights[k][held].sum() / self.weights[k].sum())
 
 
