@@ -47,10 +47,13 @@ def window_of(words: int) -> int:
 
 def word_votes(words: np.ndarray) -> np.ndarray:
     """Running sums of each word's 64 votes, with a first row of zeros."""
-    bits = np.unpackbits(mix64(words).view(np.uint8).reshape(-1, 8), axis=1).astype(np.int16)
-    sums = np.zeros((len(words) + 1, 64), np.int16)
-    np.cumsum(2 * bits - 1, axis=0, out=sums[1:], dtype=np.int16)
-    return sums
+    bits = np.unpackbits(mix64(words).view(np.uint8).reshape(-1, 8), axis=1)
+    long = len(words) >= 1 << 15
+    sums = np.zeros((len(words) + 1, 64), np.int32 if long else np.int16)
+    sums[1:] = bits
+    added = sums if long else sums.view(np.int64)  # four counters to a number; short texts cannot overflow one
+    np.cumsum(added, axis=0, out=added)
+    return 2 * sums - np.arange(len(sums), dtype=sums.dtype)[:, None]
 
 
 def fingerprints(sums: np.ndarray, starts: np.ndarray, window: int) -> np.ndarray:
