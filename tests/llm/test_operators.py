@@ -129,6 +129,27 @@ def test_near_duplicate_documents_are_grouped(spark):
     assert all(out[i].kept for i in (90, 91, 92)) and sum(r.kept for r in out.values()) == 43
 
 
+def test_large_groups_of_near_copies_are_one_class(spark):
+    rng = random.Random(12)
+    base, rows = words(rng, 150), []
+    for i in range(60):  # copies are closer to the first text than to each other
+        text = list(base)
+        if i:
+            text[rng.randrange(150)] = f"edit{i}"
+        rows.append((i, " ".join(text)))
+    rows += [(100 + i, " ".join(words(rng, 150))) for i in range(20)]
+    out = {r.doc_id: r for r in documents.group_documents(spark, spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(out[i].class_id == 0 for i in range(60)) and sum(out[i].kept for i in range(60)) == 1
+    assert all(out[i].class_id == i and out[i].kept for i in range(100, 120))
+
+
+def test_vote_sums_equal_sums_of_bits():
+    for n in (0, 1, 700, 1 << 15):
+        hashed = np.arange(n, dtype=np.uint64)
+        bits = np.unpackbits(benchmarks.mix64(hashed).view(np.uint8).reshape(-1, 8), axis=1).astype(np.int64)
+        assert (benchmarks.word_votes(hashed)[1:] == np.cumsum(2 * bits - 1, axis=0)).all()
+
+
 def test_benchmark_items_are_found_whole_and_edited():
     rng = random.Random(9)
     items = [words(rng, rng.randint(3, 60)) for _ in range(80)]
