@@ -271,8 +271,3 @@ def score_bucket(prob: Column, edges=preset.SCORE_BUCKET_EDGES) -> Column:
     for b in range(len(edges) - 1, 0, -1):
         out = F.when((prob > F.lit(edges[b - 1])) & (prob <= F.lit(edges[b])), F.lit(b)).otherwise(out)
     return out
-
-
-def bucket_grid(spark, edges=preset.SCORE_BUCKET_EDGES) -> DataFrame:
-    rows = [(b, float(edges[b - 1]), float(edges[b])) for b in range(1, len(edges))]
-    return spark.createDataFrame(rows, "bucket int, lo double, hi double")

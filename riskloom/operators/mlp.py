@@ -379,16 +379,6 @@ def logit_udf(spark, state_params: np.ndarray, state_stats: np.ndarray, n_in: in
     return _z
 
 
-def weight_rows(params: dict[str, np.ndarray], cfg: MLPConfig, run_id: str) -> list[tuple]:
-    """Dense layers as ``(run_id, layer, name, shape, values)`` rows, row-major, float32 values.
-
-    Batch norm, when used, is folded into the preceding linear layer so the
-    stored model is a plain dense stack that any scorer can apply.
-    """
-    return [(run_id, i, f"net.{3 * i}.{kind}", list(a.shape), a.astype(np.float32).ravel().tolist())
-            for i, (w, b) in enumerate(dense_layers(params, None, cfg)) for kind, a in (("weight", w), ("bias", b))]
-
-
 def dense_layers(params: dict, stats: dict | None, cfg: MLPConfig) -> list[tuple[np.ndarray, np.ndarray]]:
     layers = []
     for i in range(len(cfg.hidden) + 1):

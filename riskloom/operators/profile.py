@@ -19,12 +19,6 @@ from riskloom.functions.columns import clean_col, missing
 from riskloom.functions.ordered import exact_quantiles, unpivot_values
 
 
-def _rows_of(df: DataFrame, spec: Sequence[tuple[str, object]], items: Sequence, struct_of) -> DataFrame:
-    return df.select(F.explode(F.array(*[struct_of(i, x) for i, x in enumerate(items)])).alias("r")).select(
-        *[f"r.{name}" for name, _ in spec]
-    )
-
-
 def table_shape(df: DataFrame) -> DataFrame:
     """Row count (repeats counted) and column count."""
     return df.agg(F.count(F.lit(1)).alias("rows")).select("rows", F.lit(len(df.columns)).alias("columns"))
