@@ -18,7 +18,7 @@ kept; repeated rows are scored alike.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -30,6 +30,8 @@ from riskloom.session import ship_package
 
 ORDER = 5
 SHARD_GRAMS = 4_000_000
+#: Characters that are counted or scored at once.
+PIECE = 1 << 17
 START = "\x02"
 
 
@@ -37,21 +39,53 @@ def _prepared(text: str) -> str:
     return START * (ORDER - 1) + " ".join(text.split())
 
 
+def gram_hashes(characters: Sequence[np.ndarray]) -> np.ndarray:
+    """Hashes of runs of characters, given as one array for each position in a run."""
+    total = np.full(len(characters[0]), len(characters), np.uint64)
+    for codes in characters:
+        total = total * np.uint64(0x9E3779B97F4A7C15) + codes
+    return mix64(total)
+
+
+class Characters:
+    """The characters of several texts in one row, of which ``pieces`` gives the places that have a full run before them."""
+
+    def __init__(self, texts: list[str]):
+        texts = [_prepared(t) for t in texts]
+        lengths = np.array([len(t) for t in texts])
+        self.joined, self.text = "".join(texts), np.repeat(np.arange(len(texts)), lengths)
+        self.codes, self.begins = _codes(self.joined), np.cumsum(lengths) - lengths
+
+    def pieces(self) -> Iterator[np.ndarray]:
+        for low in range(0, len(self.codes), PIECE):
+            last = np.arange(low, min(low + PIECE, len(self.codes)))
+            yield last[last - self.begins[self.text[last]] >= ORDER - 1]
+
+    def runs(self, last: np.ndarray, order: int) -> list[np.ndarray]:
+        return [self.codes[last - i] for i in range(order - 1, -1, -1)]
+
+
 def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         counts: Counter = Counter()
-        for text in batch["text"]:
-            text = _prepared(text)
-            counts.update([text[i:i + ORDER] for i in range(len(text) - ORDER + 1)])
+        for group in _groups(batch["text"]):
+            characters = Characters([batch["text"].iloc[i] for i in group])
+            for last in characters.pieces():
+                number, distinct = pd.factorize(gram_hashes(characters.runs(last, ORDER)))  # numbered as they appear
+                first = last[np.flatnonzero(np.diff(np.maximum.accumulate(number), prepend=-1))]
+                for end, n in zip((first + 1).tolist(), np.bincount(number, minlength=len(distinct)).tolist()):
+                    counts[characters.joined[end - ORDER:end]] += n
         yield pd.DataFrame({"gram": list(counts), "n": list(counts.values())})
 
 
-def gram_hashes(codes: np.ndarray, order: int) -> np.ndarray:
-    """One hash per run of ``order`` characters."""
-    total = np.full(len(codes) - order + 1, order, np.uint64)
-    for i in range(order):
-        total = total * np.uint64(0x9E3779B97F4A7C15) + codes[i:i + len(total)]
-    return mix64(total)
+def _hash_grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        grams = batch["gram"].to_numpy(object)
+        lengths, keys = np.fromiter(map(len, grams), int, len(grams)), np.zeros(len(grams), np.uint64)
+        for length in np.unique(lengths):
+            at = lengths == length
+            keys[at] = gram_hashes(_codes("".join(grams[at])).reshape(-1, length).T)
+        yield pd.DataFrame({"key": keys.view(np.int64), "value": batch["value"]})
 
 
 def _codes(text: str) -> np.ndarray:
@@ -88,39 +122,68 @@ def train_model(trusted: DataFrame) -> DataFrame:
     return materialize(out.groupBy("gram").agg(F.max("log_p").alias("log_p"), F.max("log_backoff").alias("log_backoff")), "language-model")
 
 
+class HashTable:
+    """Values by 64-bit hash: sorted keys, and where the keys of each range of hashes begin."""
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray):
+        order = np.argsort(keys)
+        self.keys = np.append(keys[order], np.uint64(2**64 - 1))
+        self.values = np.append(values[order], 0).astype(np.float32)
+        bits = len(keys).bit_length() + 1
+        self.shift = np.uint64(64 - bits)
+        self.first = np.searchsorted(self.keys, np.arange(1 << bits, dtype=np.uint64) << self.shift).astype(np.int32)
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        at = self.first[keys >> self.shift]
+        behind = np.flatnonzero(self.keys[at] < keys)
+        while len(behind):
+            at[behind] += 1
+            behind = behind[self.keys[at[behind]] < keys[behind]]
+        return self.keys[at] == keys, self.values[at]
+
+
 class Shard:
     """The runs whose predicted character follows one of the shard's characters."""
 
-    def __init__(self, number: int, shards: int, grams: pd.DataFrame, contexts: pd.DataFrame):
-        self.number, self.shards = number, shards
-        self.grams, self.contexts = self._sorted(grams), self._sorted(contexts)
-
-    @staticmethod
-    def _sorted(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-        keys = np.array([gram_hashes(_codes(g), len(g))[0] if g else 0 for g in rows["gram"]], np.uint64)
-        order = np.argsort(keys)
-        return keys[order], rows["value"].to_numpy(np.float32)[order]
-
-    def _find(self, table: tuple[np.ndarray, np.ndarray], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        at = np.minimum(np.searchsorted(table[0], keys), len(table[0]) - 1)
-        return table[0][at] == keys, table[1][at]
-
-    def score(self, text: str, unseen: float) -> float:
-        """The summed log probability of the characters that belong to this shard."""
-        codes = _codes(_prepared(text))
-        last = np.arange(ORDER - 1, len(codes))
-        last = last[mix64(codes[last - 1]) % np.uint64(self.shards) == self.number]
-        total = 0.0
-        for order in range(ORDER, 0, -1):
-            if not len(last):
-                return total
-            found, value = self._find(self.grams, gram_hashes(codes, order)[last - order + 1])
-            total += value[found].sum(dtype=float)
-            last = last[~found]
-            if order > 1 and len(last):
-                known, backoff = self._find(self.contexts, gram_hashes(codes, order - 1)[last - order + 1])
-                total += backoff[known].sum(dtype=float)
-        return total + len(last) * unseen
+    def __init__(self, number: int, shards: int, grams: HashTable, contexts: HashTable):
+        self.number, self.shards, self.grams, self.contexts = number, shards, grams, contexts
+
+    def score(self, texts: list[str], unseen: float) -> np.ndarray:
+        """For each text the summed log probability of the characters that belong to this shard."""
+        characters, total = Characters(texts), np.zeros(len(texts))
+        codes, text = characters.codes, characters.text
+        for last in characters.pieces():
+            if self.shards > 1:
+                last = last[mix64(codes[last - 1]) % np.uint64(self.shards) == self.number]
+            for order in range(ORDER, 0, -1):
+                run = characters.runs(last, order)
+                found, value = self.grams.find(gram_hashes(run))
+                total += np.bincount(text[last[found]], value[found], len(texts))
+                last = last[~found]
+                if order > 1 and len(last):
+                    known, backoff = self.contexts.find(gram_hashes([c[~found] for c in run[:-1]]))
+                    total += np.bincount(text[last[known]], backoff[known], len(texts))
+            total += np.bincount(text[last], minlength=len(texts)) * unseen
+        return total
+
+
+def _groups(texts: pd.Series) -> Iterator[list[int]]:
+    """Places of readable texts, in groups of about ``PIECE`` characters."""
+    group, size = [], 0
+    for i, text in enumerate(texts):
+        if text and text.strip():
+            group.append(i)
+            size += len(text)
+        if size >= PIECE:
+            yield group
+            group, size = [], 0
+    if group:
+        yield group
+
+
+def _table(grams: DataFrame) -> HashTable:
+    rows = grams.mapInPandas(_hash_grams, "key long, value float").toPandas()
+    return HashTable(rows["key"].to_numpy(np.int64).view(np.uint64), rows["value"].to_numpy(np.float32))
 
 
 def _scores(docs: DataFrame, shard: Shard, unseen: float) -> DataFrame:
@@ -128,7 +191,10 @@ def _scores(docs: DataFrame, shard: Shard, unseen: float) -> DataFrame:
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
-        return pd.Series([sent.value.score(t, unseen) if t and t.strip() else None for t in texts], dtype=float)
+        out = np.full(len(texts), np.nan)
+        for group in _groups(texts):
+            out[group] = sent.value.score([texts.iloc[i] for i in group], unseen)
+        return pd.Series(out)
 
     return docs.select("row", "doc_id", "lang", "trusted", F.length(F.trim(F.regexp_replace("text", r"\s+", " "))).alias("chars"), score("text").alias("log_p"))
 
@@ -155,7 +221,7 @@ def score_quality(spark: SparkSession, docs: DataFrame, trusted: DataFrame, quan
         if shards > 1:
             grams = grams.where((F.length("gram") == 1) | (number(F.substring("gram", -2, 1)) == shard))
             contexts = contexts.where(number(F.substring("gram", -1, 1)) == shard)
-        part = _scores(marked, Shard(shard, shards, grams.toPandas(), contexts.toPandas()), float(free - np.log(letters + 1)))
+        part = _scores(marked, Shard(shard, shards, _table(grams), _table(contexts)), float(free - np.log(letters + 1)))
         parts = part if parts is None else parts.union(part)
     if shards > 1:  # a repeated row adds its share once per copy, so the mean over copies is taken by counting them
         parts = parts.groupBy("row", "doc_id", "lang", "trusted", "chars").agg((F.sum("log_p") / (F.count("*") / shards)).alias("log_p"), (F.count("*") / shards).cast("int").alias("copies"))
