@@ -29,9 +29,14 @@ def clean_col(df: DataFrame, name: str) -> Column:
     return nan_to_null(c) if is_floating(df, name) else c
 
 
+def quoted(name: str) -> str:
+    """A column name that Spark takes as it is, whatever signs it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def missing(df: DataFrame, name: str) -> Column:
     """True where the value is NULL or, for floating columns, NaN."""
-    c = F.col(name)
+    c = F.col(quoted(name))
     return (c.isNull() | F.isnan(c)) if is_floating(df, name) else c.isNull()
 
 

@@ -26,15 +26,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, ByteType, IntegerType, LongType, ShortType
 
-# Distinct values one window partition is allowed to hold before the group is
-# split into sketch-bounded buckets, and the most buckets per group.
+# Distinct values that one window partition holds; buckets grow in number, not in size.
 ROWS_PER_BUCKET = 500_000
-MAX_BUCKETS = 1024
 
 
 def bucket_count_for(largest_group: int) -> int:
     """Buckets for a group of at most ``largest_group`` ordered values."""
-    return max(1, min(MAX_BUCKETS, math.ceil((largest_group or 0) / ROWS_PER_BUCKET)))
+    return max(1, math.ceil((largest_group or 0) / ROWS_PER_BUCKET))
 
 
 def _bucket_count(df: DataFrame, keys: Sequence[str]) -> int:
@@ -84,10 +82,13 @@ def running_totals(
         # One row per group of ``keys``, which callers keep to a small, bounded set.
         t = t.join(F.broadcast(t.groupBy(*keys).agg(sketch)), keys)
     else:
-        # A single array of at most MAX_BUCKETS values becomes a literal.
+        # A single array of one value per bucket becomes a literal.
         edges = t.agg(sketch).first()[0] or []
         t = t.withColumn("_bounds", F.array(*[F.lit(e) for e in edges]).cast(ArrayType(t.schema["_o"].dataType)))
-    t = t.withColumn("_b", F.expr("size(filter(_bounds, b -> b < _o))")).drop("_bounds")
+    # How many bounds lie below the value, by halving steps.
+    steps = F.array(*[F.lit(1 << k) for k in range(n_buckets.bit_length() - 1, -1, -1)])
+    t = t.withColumn("_b", F.aggregate(steps, F.lit(0), lambda at, step: F.when(
+        F.get("_bounds", at + step - 1) < F.col("_o"), at + step).otherwise(at))).drop("_bounds")
 
     per_bucket = t.groupBy(*keys, "_b").agg(*[F.sum(w).alias(f"_bt_{w}") for w in weights])
     w_prev = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)

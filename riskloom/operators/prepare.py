@@ -126,13 +126,15 @@ def impute(df: DataFrame, medians: Mapping[str, float | None]) -> DataFrame:
 
 
 def random_category(df: DataFrame, seed: int = preset.SEX_SEED_TRAIN, column: str = "sex",
-                    values: Sequence[str] = ("male", "female"), id_col: str = preset.ID) -> DataFrame:
-    """Add a synthetic uniform random category, keyed by row id and seed.
+                    values: Sequence[str] = ("male", "female")) -> DataFrame:
+    """Add a synthetic uniform random category, drawn for every row.
 
-    The draw is a hash, so it is independent of every feature and identical
-    under any partitioning.
+    The draw is a hash of the seed, the row's values and, for equal rows, the
+    number of the copy, so it is the same however the rows are laid out, and
+    rows that share an id get draws of their own.
     """
-    return df.withColumn(column, keyed_choice(list(values), seed, "category:" + column, F.col(id_col)))
+    copies = number_copies(df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies")))
+    return copies.select(*df.columns, keyed_choice(list(values), seed, "category:" + column, *df.columns, "_copy").alias(column))
 
 
 def encode_binary(c, positive: str = "male"):
@@ -243,8 +245,21 @@ def stratified_split(df: DataFrame, label: str = preset.LABEL, seed: int = prese
     return out.drop("_h")
 
 
-# Copies of one row that one task rebuilds when a hash tie is settled.
-TIE_SLICE = 1_000_000
+# Copies of one row that one task rebuilds.
+COPY_SLICE = 1_000_000
+
+
+def number_copies(distinct: DataFrame) -> DataFrame:
+    """Every row ``_copies`` times, numbered from 0 in ``_copy``.
+
+    Copies are rebuilt in slices of at most ``COPY_SLICE`` that are dealt out
+    to all tasks, so a row copied a billion times does not land in one.
+    """
+    starts = F.sequence(F.lit(0).cast("long"), F.col("_copies") - 1, F.lit(COPY_SLICE).cast("long"))
+    seeds = distinct.withColumn("_start", F.explode(starts))
+    tasks = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    last = F.least(F.col("_start") + F.lit(COPY_SLICE), F.col("_copies")) - 1
+    return seeds.repartition(tasks).withColumn("_copy", F.explode(F.sequence(F.col("_start"), last)))
 
 
 def _settle_tie(edge: DataFrame, columns: list[str], label: str, take: Column) -> DataFrame:
@@ -255,8 +270,7 @@ def _settle_tie(edge: DataFrame, columns: list[str], label: str, take: Column) -
     rows.  Rows are reduced to distinct values with their copy counts (a
     partial aggregate, so a row copied a billion times is one row), the few
     distinct rows of a group are ordered by value, and each row's copies are
-    rebuilt in slices of at most ``TIE_SLICE`` on separate tasks, the first
-    of them marked validation.
+    rebuilt with numbers, the first of them marked validation.
     """
     distinct = edge.groupBy("_h", *columns).agg(F.count(F.lit(1)).alias("_copies"))
     # Distinct rows of one hash group: a collision, so a handful of rows per window partition.
@@ -265,14 +279,8 @@ def _settle_tie(edge: DataFrame, columns: list[str], label: str, take: Column) -
     distinct = distinct.withColumn("_before", F.coalesce(F.sum("_copies").over(w), F.lit(0)))
     val = F.greatest(F.lit(0), F.least(F.col("_copies"), take - F.col("_before")))
     distinct = distinct.withColumn("_val", val.cast("long"))
-    slices = F.sequence(F.lit(0).cast("long"), F.floor((F.col("_copies") - 1) / F.lit(TIE_SLICE)).cast("long"))
-    seeds = distinct.select("*", F.explode(slices).alias("_s"))
-    seeds = seeds.withColumn("_start", F.col("_s") * F.lit(TIE_SLICE))
-    seeds = seeds.withColumn("_len", F.least(F.lit(TIE_SLICE).cast("long"), F.col("_copies") - F.col("_start")))
-    seeds = seeds.repartition(int(edge.sparkSession.conf.get("spark.sql.shuffle.partitions")), "_h", "_s")
-    rows = seeds.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_len") - 1)).alias("_i"))
-    in_val = F.col("_start") + F.col("_i") < F.col("_val")
-    return rows.withColumn("split", F.when(in_val, F.lit("validation")).otherwise(F.lit("train")))
+    in_val = F.col("_copy") < F.col("_val")
+    return number_copies(distinct).withColumn("split", F.when(in_val, F.lit("validation")).otherwise(F.lit("train")))
 
 
 def split_class_sizes(split: DataFrame, label: str = preset.LABEL) -> DataFrame:

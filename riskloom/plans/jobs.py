@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from riskloom.functions import preset
 from riskloom.operators import correlation, evaluate, prepare, profile, scoring
 from riskloom.session import scratch_path
-from riskloom.sources.tables import read_table
+from riskloom.sources.tables import read_table, table_path
 
 
 def _out(spark: SparkSession, out_dir: str | None, purpose: str) -> str:
@@ -100,8 +100,8 @@ def prepare_scaled_v1(spark: SparkSession, tables_dir: str, out_dir: str | None
     out = _out(spark, out_dir, "prepare-v1")
     a = _applicants(spark, tables_dir)
     feats = list(preset.FEATURES)
-    split = prepare.stratified_split(a.select("id", "label", *feats, "line_key"))
-    split = _write(split.drop("line_key"), f"{out}/split")
+    split = prepare.stratified_split(a.select("id", "label", *feats))
+    split = _write(split, f"{out}/split")
     scaler = prepare.fit_scaler(split.where(F.col("split") == "train"), feats)
     stats = {r["feature"]: (r["mean"], r["scale"]) for r in scaler.collect()}
     _write(scaler, f"{out}/scaler")
@@ -142,22 +142,22 @@ def shard_count(spark: SparkSession, rows: int) -> int:
 def prepared_v2(spark: SparkSession, tables_dir: str, out: str) -> tuple[DataFrame, list[dict]]:
     """Clean, split and fit the v2 transform; returns the written prepared splits and the state.
 
-    The prepared table is hash-partitioned on the per-line key into
-    training shards, so repeated lines or a hot id never pile into one
-    shard, and every epoch reads the same partitions.
+    The prepared table is dealt out evenly into training shards, so repeated
+    lines or a hot id never pile into one shard, and every epoch reads the
+    same partitions.
     """
     train = _applicants(spark, tables_dir)
     medians = prepare.medians_dict(prepare.fit_medians(train))
     base = prepare.random_category(train, preset.SEX_SEED_TRAIN)
     base = base.withColumn("sex_num", prepare.encode_binary(F.col("sex"))).drop("sex")
     base = prepare.impute(prepare.cap_values(base), medians)
-    split = prepare.stratified_split(base.select("id", "label", *preset.MODEL_FEATURES, "line_key"))
+    split = prepare.stratified_split(base.select("id", "label", *preset.MODEL_FEATURES))
     split = _write(split, f"{out}/split")
     state = fit_prepare_v2(split, medians)
     _write(_state_table(spark, state), f"{out}/state")
-    x = prepare.fitted_transform(split, state, caps={}, keep=("split", "label", "line_key"))
+    x = prepare.fitted_transform(split, state, caps={}, keep=("split", "label"))
     shards = shard_count(spark, split.count())
-    prepared = _write(x.repartition(shards, "line_key"), f"{out}/prepared", partition_by=["split"])
+    prepared = _write(x.repartition(shards), f"{out}/prepared", partition_by=["split"])
     return prepared.select("split", "id", "label", *preset.MODEL_FEATURES), state
 
 
@@ -210,14 +210,13 @@ def explore_training_file(spark: SparkSession, tables_dir: str, out_dir: str | N
     """
     out = _out(spark, out_dir, "explore")
     train = read_table(spark, tables_dir, "applicants")
-    test = read_table(spark, tables_dir, "test_applicants")
     clean = _applicants(spark, tables_dir)
     _write(profile.describe_columns(clean, list(preset.PROFILE_COLUMNS)), f"{out}/describe")
     _write(profile.class_counts(train), f"{out}/class_counts")
     _write(profile.histogram(train, "age", 30), f"{out}/age_histogram")
     _write(profile.density(train, "age", 200, 30), f"{out}/age_density")
     _write(correlation.corr_pearson(clean), f"{out}/corr_pearson")
-    return _write(profile.explore_columns(train, test), f"{out}/columns")
+    return _write(profile.explore_columns(*(spark.read.parquet(table_path(tables_dir, t)) for t in ("applicants", "test_applicants"))), f"{out}/columns")
 
 
 # ---------------------------------------------------------------- registered-model jobs
@@ -274,7 +273,7 @@ def predict_and_export(spark: SparkSession, tables_dir: str, out_dir: str | None
     model = _model(spark, tables_dir, run_id)
     scoring.check_width(model, len(model.feature_order))
     train = _applicants(spark, tables_dir)
-    val = prepare.stratified_split(train).where(F.col("split") == "validation").drop("split", "line_key")
+    val = prepare.stratified_split(train).where(F.col("split") == "validation").drop("split")
     test = _applicants(spark, tables_dir, "test_applicants")
     written = {}
     for name, df in (("validation", val), ("test", test)):
@@ -358,8 +357,4 @@ def append_inference_log(spark: SparkSession, tables_dir: str, log_dir: str | No
     model = _model(spark, tables_dir)
     uploads = read_table(spark, tables_dir, "score_uploads")
     scored = scoring.serve_scores(uploads, model, keep_inputs=True)
-    ts = _dt.datetime.now().replace(microsecond=0)
-    append_log(scored, model.feature_order, log, ts)
-    text = ts.strftime("%Y-%m-%d %H:%M:%S")
-    back = spark.read.parquet(log).where(F.col("timestamp") == text)
-    return back.select(*model.feature_order, "prob_default", "prediction", "threshold", "timestamp")
+    return append_log(scored, model.feature_order, log).drop("date")

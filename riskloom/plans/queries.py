@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions import preset
 from riskloom.operators import correlation, evaluate, prepare, profile, runs, scoring
-from riskloom.sources.tables import read_table
+from riskloom.sources.tables import read_table, table_path
 
 PROD = "prod"
 
@@ -82,7 +82,7 @@ def impute_medians(spark: SparkSession, d: str) -> DataFrame:
 
 
 def random_category(spark: SparkSession, d: str, seed: int = preset.SEX_SEED_TRAIN) -> DataFrame:
-    """A synthetic male/female column per applicant line, keyed by id and seed."""
+    """A synthetic male/female column per applicant line, drawn by id, seed and number of the repeat."""
     return prepare.random_category(_t(spark, d, "applicants").select("id"), seed)
 
 
@@ -193,7 +193,7 @@ def severe_outliers(spark: SparkSession, d: str) -> DataFrame:
 
 def compare_tables(spark: SparkSession, d: str) -> DataFrame:
     """Training and scoring files side by side: columns, types, missing counts."""
-    return profile.compare_tables(_t(spark, d, "applicants"), _t(spark, d, "test_applicants"))
+    return profile.compare_tables(*(spark.read.parquet(table_path(d, t)) for t in ("applicants", "test_applicants")))
 
 
 def preview_rows(spark: SparkSession, d: str) -> DataFrame:
