@@ -8,8 +8,11 @@ equal to their weighted Jaccard similarity.  Draws are joined to bands, and
 documents that agree in a band are candidates.  In a bucket of more than
 ``SMALL_BUCKET`` texts each is compared with the first and the last of them, never
 with all, and rounds repeat on the texts that this has not settled.  The
-similarity of every candidate pair is computed exactly from both texts.  With each
-round larger buckets are compared in full, so their number stays small.
+draws also estimate each candidate pair's similarity: pairs that disagree in far
+more draws than chance allows are dropped, and the similarity of all others is
+computed exactly from both texts.  With each
+round larger buckets are compared in full, so their number stays small; texts that
+are already in one group are not compared again.
 
 Documents with the same words in the same order are one text and are compared
 once.  Defined results: case and punctuation are ignored; null and wordless texts
@@ -20,6 +23,7 @@ rows are copies of each other.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -37,6 +41,8 @@ ROWS = 4
 DF_BITS = 16
 DRAW_BITS = 16
 GROUP = 64
+#: Bits kept of every draw for the estimate.
+PLANES = 4
 SMALL_BUCKET = 8
 #: By this factor the buckets that are compared in full grow from round to round, so few rounds settle texts that are like no other.
 GROWTH = 8
@@ -87,12 +93,12 @@ class Sampler:
         self.shift = rng.random(size).astype(np.float32)
         self.keys = rng.integers(1, 1 << 62, BANDS * ROWS).astype(np.uint64) * np.uint64(2) + np.uint64(1)
 
-    def bands(self, sets: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-        """One row of band hashes per non-empty weighted set."""
+    def bands(self, sets: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        """Per non-empty weighted set a row of band hashes, and a row of numbers whose bit ``d`` holds one bit of draw ``d``."""
         lengths = np.array([len(s) for s, _ in sets])
         begins = np.cumsum(lengths) - lengths
         shingles, logs = np.concatenate([s for s, _ in sets]), np.log(np.concatenate([w for _, w in sets])).astype(np.float32)
-        out = np.zeros((len(sets), BANDS), np.uint64)
+        out, planes = np.zeros((len(sets), BANDS), np.uint64), np.zeros((len(sets), PLANES), np.uint64)
         for draw, key in enumerate(self.keys):
             at = ((shingles * key) >> np.uint64(64 - DRAW_BITS)).astype(np.int64)
             rate, shift = self.rate[at], self.shift[at]
@@ -102,7 +108,16 @@ class Sampler:
             least = least[np.searchsorted(least, begins)]
             drawn = mix64(shingles[least] + step[least].astype(np.int64).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
             out[:, draw // ROWS] = mix64(out[:, draw // ROWS] * np.uint64(31) + drawn + np.uint64(draw))
-        return out.view(np.int64)
+            planes |= (drawn[:, None] >> np.arange(PLANES, dtype=np.uint64) & np.uint64(1)) << np.uint64(draw)
+        return out.view(np.int64), planes.view(np.int64)
+
+
+def may_reach(a: F.Column, b: F.Column, similarity: float) -> F.Column:
+    """Whether two texts disagree in at most five standard deviations more draws than texts of that similarity do."""
+    draws, differ = BANDS * ROWS, (1 - similarity) * (1 - 0.5 ** PLANES)
+    most = draws * differ + 5 * (draws * differ * (1 - differ)) ** 0.5
+    different = reduce(lambda x, y: x.bitwiseOR(y), [a[i].bitwiseXOR(b[i]) for i in range(PLANES)])
+    return F.bit_count(different) <= most
 
 
 def _row_id(docs: DataFrame) -> F.Column:
@@ -125,25 +140,29 @@ def group_documents(spark: SparkSession, docs: DataFrame, similarity: float = 0.
                 part = batch.iloc[low:low + GROUP]
                 words = [hashes.of(t) for t in part["text"]]
                 full = [i for i, w in enumerate(words) if len(w)]
-                bands: list = [None] * len(part)
+                bands, planes = [None] * len(part), [None] * len(part)
                 if full:
-                    for i, b in zip(full, sampler.bands([weighted_shingles(words[i], idf.value) for i in full])):
-                        bands[i] = b
+                    for i, b, p in zip(full, *sampler.bands([weighted_shingles(words[i], idf.value) for i in full])):
+                        bands[i], planes[i] = b, p
                 key = [xxhash.xxh3_64_intdigest(w.tobytes()) - (1 << 63) if len(w) else None for w in words]
-                yield pd.DataFrame({"row": part["row"], "doc_id": part["doc_id"], "key": pd.array(key, "Int64"), "bands": bands})
+                yield pd.DataFrame({"row": part["row"], "doc_id": part["doc_id"], "key": pd.array(key, "Int64"), "bands": bands, "planes": planes})
 
     rows = materialize(docs.select(_row_id(docs).alias("row"), "doc_id", "text")
-                       .mapInPandas(sketch, "row long, doc_id long, key long, bands array<long>"), "sketches")
-    texts = rows.where("key is not null").groupBy("key").agg(F.min(F.struct("doc_id", "row")).alias("first"), F.min("bands").alias("bands"))
-    texts = materialize(texts.select("key", "first.*", "bands"), "distinct-texts")
-    members = texts.select("key", F.posexplode("bands").alias("band", "value")).select("key", F.xxhash64("band", "value").alias("bucket"))
+                       .mapInPandas(sketch, "row long, doc_id long, key long, bands array<long>, planes array<long>"), "sketches")
+    texts = rows.where("key is not null").groupBy("key").agg(F.min(F.struct("doc_id", "row")).alias("first"), F.min("bands").alias("bands"), F.min("planes").alias("planes"))
+    texts = materialize(texts.select("key", "first.*", "bands", "planes"), "distinct-texts")
+    members = texts.select("key", "planes", F.posexplode("bands").alias("band", "value")).select("key", "planes", F.xxhash64("band", "value").alias("bucket"), F.col("key").alias("group"))
     links, tested, groups, limit = None, None, None, SMALL_BUCKET
     while True:
-        buckets = members.groupBy("bucket").agg(F.min("key").alias("low"), F.max("key").alias("high"), F.count("*").alias("n")).where("low < high")
+        text = F.struct("key", "planes", "group")
+        buckets = members.groupBy("bucket").agg(F.min(text).alias("first"), F.max(text).alias("last"), F.count("*").alias("n"))
+        buckets = buckets.select("*", F.col("first.key").alias("low"), F.col("last.key").alias("high")).where("low < high")
         members = materialize(members.join(buckets, "bucket"), "buckets")
         few, members = members.where(F.col("n") <= limit), members.where(F.col("n") > limit)
-        pairs = few.select("bucket", F.col("key").alias("a")).join(few.select("bucket", F.col("key").alias("b")), "bucket").select("a", "b")
-        pairs = pairs.union(members.select("low", "key")).union(members.select("key", "high")).where("a < b").distinct()
+        pairs = few.select("bucket", text.alias("x")).join(few.select("bucket", text.alias("y")), "bucket").select("x", "y")
+        pairs = pairs.union(members.select("first", text)).union(members.select(text, "last"))
+        pairs = pairs.where((F.col("x.key") < F.col("y.key")) & (F.col("x.group") != F.col("y.group")) & may_reach(F.col("x.planes"), F.col("y.planes"), similarity))
+        pairs = pairs.select(F.col("x.key").alias("a"), F.col("y.key").alias("b")).distinct()
         pairs = materialize(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"), "candidates")
         tested = pairs if tested is None else tested.union(pairs)
         checked = materialize(_similar(docs, texts, pairs, idf, similarity), "similar")
@@ -155,8 +174,8 @@ def group_documents(spark: SparkSession, docs: DataFrame, similarity: float = 0.
         if groups is not None:
             near = lambda name: groups.select(F.col("node").alias(name), F.col("component").alias(f"{name}_group"))
             members = members.join(near("key"), "key", "left").join(near("low"), "low", "left").join(near("high"), "high", "left").where(
-                ~F.coalesce((F.col("key_group") == F.col("low_group")), F.lit(False)) & ~F.coalesce(F.col("key_group") == F.col("high_group"), F.lit(False)))
-        members = members.where("key != low and key != high").select("key", "bucket")
+                ~F.coalesce((F.col("key_group") == F.col("low_group")), F.lit(False)) & ~F.coalesce(F.col("key_group") == F.col("high_group"), F.lit(False))).withColumn("group", F.coalesce("key_group", "key"))
+        members = members.where("key != low and key != high").select("key", "planes", "group", "bucket")
         limit *= GROWTH
     named = texts.select("key", "doc_id", "row")
     named = named.withColumn("component", F.col("key")) if groups is None else named.join(
