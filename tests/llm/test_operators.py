@@ -143,6 +143,41 @@ def test_large_groups_of_near_copies_are_one_class(spark):
     assert all(out[i].class_id == i and out[i].kept for i in range(100, 120))
 
 
+def test_copies_that_resemble_only_the_original_are_one_class(spark):
+    rng = random.Random(21)
+    base = words(rng, 200)
+    rows = [(0, " ".join(base))]
+    for i in range(1, 150):
+        text = list(base)
+        for at in (rng.randrange(5, 95), rng.randrange(105, 195)):
+            text[at] = f"edit{i}at{at}"
+        rows.append((i, " ".join(text)))
+    out = documents.group_documents(spark, spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.class_id for r in out} == {0} and sum(r.kept for r in out) == 1
+
+
+def test_pairs_that_no_common_text_joins_are_found_in_a_large_bucket(spark):
+    rng = random.Random(22)
+    base, rows = words(rng, 200), []
+    for i in range(0, 600, 2):  # pairs of copies; two pairs share half of the text
+        text = base[:150] + words(rng, 50)
+        rows += [(i, " ".join(text)), (i + 1, " ".join(text[:-1] + ["changed"]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    out = {r.doc_id: r.class_id for r in documents.group_documents(spark, docs).collect()}
+    assert all(out[i] == i - i % 2 for i in range(600))
+
+
+def test_shared_weights_equal_sums_over_pairs():
+    rng = np.random.default_rng(4)
+    sets = []
+    for n in (1, 5, 40, 60):
+        shingles = np.sort(rng.choice(80, n, replace=False)).astype(np.uint64)
+        sets.append((shingles, (shingles % 7 + 1) * rng.integers(1, 4, n).astype(float)))
+    held = [dict(zip(s.tolist(), w.tolist())) for s, w in sets]
+    want = [[sum(min(w, b.get(s, 0)) for s, w in a.items()) for b in held[1:]] for a in held]
+    assert (documents.shared_weights(sets, np.arange(4), np.arange(1, 4)) == want).all()
+
+
 def test_vote_sums_equal_sums_of_bits():
     for n in (0, 1, 700, 1 << 15):
         hashed = np.arange(n, dtype=np.uint64)
