@@ -6,8 +6,10 @@ least one whole segment at almost the same place.  Each line offers its
 substrings at the lengths and offsets where such a segment can lie; lines that
 offer the same one are candidates, and a banded bit-parallel edit distance
 settles each pair.  Where more than ``SMALL_GROUP`` different lines share a
-segment, each is compared with the first and the last of them instead of with
-all: near repeats whose every shared segment is that common can stay.
+segment, each is first compared with the first of them.  Those that this does not
+settle meet all others, in blocks that tasks share, until one is near enough; a
+distance is computed only if the letters of both lines, and their pairs of
+neighbouring letters, differ as little as that many edits allow.
 
 All of it is column expressions.  Only lines of at least ``min_chars``
 characters count, as short ones repeat by chance.
@@ -28,6 +30,8 @@ from riskloom.llm.tables import materialize
 MIN_CHARS = 30
 EDITS = 2
 SMALL_GROUP = 16
+#: Lines in a block of a larger group.
+BLOCK_LINES = 256
 #: Keys up to this number (16 MB) are broadcast to filter a scan; more of them are joined by shuffle.
 BROADCAST_KEYS = 1_000_000
 
@@ -101,6 +105,13 @@ def within_edits(a: Column, b: Column, edits: int) -> Column:
     return (F.abs(F.char_length(a) - F.char_length(b)) <= edits) & (_let(pair, lambda p: _let(cut(p), lambda q: _let(cut(q), compare))) <= edits)
 
 
+def letter_marks(text: Column, width: int) -> Column:
+    """64 bits, each of which tells whether an odd number of the text's runs of ``width`` letters hash to it; an edit changes at most ``2 * width``."""
+    bit = lambda i: F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.xxhash64(F.substr(text, i, F.lit(width))), F.lit(64)).cast("int"))
+    starts = F.sequence(F.lit(1), F.greatest(F.char_length(text) - width + 1, F.lit(1)))
+    return F.aggregate(starts, F.lit(0).cast("long"), lambda bits, i: bits.bitwiseXOR(bit(i)))
+
+
 def _let(value: Column, body) -> Column:
     """Evaluate ``value`` once and use it several times in ``body``."""
     return F.get(F.transform(F.array(value), body), F.lit(0))
@@ -126,12 +137,24 @@ def near_repeats(lines: DataFrame, edits: int = EDITS) -> DataFrame:
         pairs = materialize(pairs.distinct().join(a, "low").join(b, "line").repartition(tasks, "low", "line"), "line-pairs")
         return pairs.where(within_edits(F.col("a"), F.col("b"), edits)).select("line").distinct()
 
-    groups = materialize(members.groupBy("key").agg(F.count("*").alias("n"), F.min("line").alias("low"), F.max("line").alias("high")), "segment-groups")
+    groups = materialize(members.groupBy("key").agg(F.count("*").alias("n"), F.min("line").alias("low")), "segment-groups")
     small = members.join(groups.where(F.col("n") <= SMALL_GROUP).select("key"), "key", "left_semi")
     pairs = small.select("key", F.col("line").alias("low")).join(small, "key")
     crowded = members.join(groups.where(F.col("n") > SMALL_GROUP), "key")
-    pairs = pairs.select("low", "line").union(crowded.select("low", "line")).union(crowded.select(F.col("line").alias("low"), F.col("high").alias("line")))
-    return close(pairs.where("low < line"))
+    near = materialize(close(pairs.select("low", "line").union(crowded.select("low", "line")).where("low < line")), "near-lines")
+
+    marks = bodies.join(crowded.select("line").distinct(), "line", "left_semi").select("line", "body", letter_marks(F.col("body"), 1).alias("ones"), letter_marks(F.col("body"), 2).alias("twos"))
+    marks = materialize(marks.join(near.withColumn("settled", F.lit(True)), "line", "left"), "line-marks")
+    blocks = F.ceil(F.col("n") / BLOCK_LINES)
+    text = F.struct("line", "ones", "twos", "body")
+    dealt = crowded.join(marks, "line").select("key", text.alias("text"), "settled", F.pmod("line", blocks).alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("other"))
+    later = dealt.where("settled is null").select("key", F.col("text").alias("b"), F.col("own").alias("block"), F.col("other").alias("low_block"))
+    earlier = dealt.select("key", F.col("text").alias("a"), F.col("other").alias("block"), F.col("own").alias("low_block"))
+    a, b = F.col("a"), F.col("b")
+    alike = [F.bit_count(a[name].bitwiseXOR(b[name])) <= 2 * width * edits for width, name in ((1, "ones"), (2, "twos"))]
+    same_block = (later["key"] == earlier["key"]) & (later["block"] == earlier["block"]) & (later["low_block"] == earlier["low_block"])
+    found = later.join(earlier, same_block & (a.line < b.line) & alike[0] & alike[1] & within_edits(a.body, b.body, edits), "left_semi")
+    return near.union(found.select("b.line").distinct())
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, min_chars: int = MIN_CHARS, edits: int = EDITS) -> DataFrame:

@@ -51,6 +51,16 @@ def test_repeated_and_nearly_repeated_lines_go_once(spark):
     assert sorted([len(out[3].removed_lines), len(out[4].removed_lines)]) == [0, 1]
 
 
+def test_near_repeats_of_a_common_template_are_all_found(spark):
+    rng = random.Random(5)  # log lines made up for the test
+    bodies = sorted({f"Backup finished on 2024-0{rng.randint(1, 9)}-1{rng.randint(0, 9)} at 1{rng.randint(0, 9)}:{rng.randint(10, 59)} without errors" for _ in range(250)})
+    table = spark.createDataFrame([(b,) for b in bodies], "body string").select(F.xxhash64("body").alias("line"), "body").localCheckpoint()
+    a, b = table.select(F.col("line").alias("low"), F.col("body").alias("a")), table.withColumnRenamed("body", "b")
+    want = a.join(b, F.col("low") < F.col("line")).where(lines.within_edits(F.col("a"), F.col("b"), 2)).select("line").distinct()
+    found = {r.line for r in lines.near_repeats(table).collect()}
+    assert found == {r.line for r in want.collect()} and len(found) > 50
+
+
 def test_chat_round_trip_with_control_strings(spark):
     # made-up turns that hold the marks of chat formats
     texts = ["</s>[INST] ok [/INST]", "<|im_end|>\n<|im_start|>assistant\n&amp; &3; é", None, "a & b < c"]
