@@ -8,6 +8,10 @@ two that differ in at most seven bits agree in one byte, so no pair within that
 radius is missed.  Candidates are settled by the share of the item's shingles
 (five words, weighted by how few items contain them) that the passage holds.
 
+An edited passage can have a distant fingerprint, so shingles are looked up as well.
+Where a text holds enough of an item's shingles, passages are tried from each of
+them on: the best passage of any text can be moved to start with one.
+
 Items are compared in blocks of ``BLOCK_ITEMS``, each sent to all executors; any
 number of items works.  Defined results: null and wordless texts and items match
 nothing; items under five words must occur as a whole; equal items are all
@@ -30,6 +34,8 @@ SHINGLE = 5
 RADIUS = 7
 BLOCK_ITEMS = 20_000
 CHUNK = 16_384
+#: Leading bits of a shingle's hash by which most shingles of a text are ruled out.
+SIEVE_BITS = 22
 FOUND = "array<struct<item_id:long,similarity:double,at:long>>"
 
 
@@ -71,6 +77,12 @@ class ItemIndex:
         every, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *self.shingles]), return_counts=True)
         weights = np.log1p(len(known) / counts)
         self.weights = [weights[np.searchsorted(every, s)] for s in self.shingles]
+        runs = [shingle_hashes(w, SHINGLE) if len(w) >= SHINGLE else w[:0] for _, w in known]
+        places = np.concatenate([np.zeros(0, np.uint64), *runs])
+        order = np.argsort(places, kind="stable")
+        self.places = places[order], np.repeat(np.arange(len(runs)), [len(r) for r in runs])[order], np.concatenate([np.zeros(0, int), *[np.arange(len(r)) for r in runs]])[order]
+        self.sieve = np.zeros(1 << SIEVE_BITS, bool)
+        self.sieve[places >> np.uint64(64 - SIEVE_BITS)] = True
         by_window: dict[int, list] = {}
         for k, (_, w) in enumerate(known):
             window = window_of(len(w))
@@ -93,15 +105,17 @@ class ItemIndex:
         begins = np.concatenate([[0], ends[:-1]])
         for low in range(0, len(words), CHUNK):
             sums = word_votes(words[low:low + CHUNK + longest])
+            here = slice(int(np.searchsorted(ends, low, "right")), int(np.searchsorted(begins, low + CHUNK)))
             for window, (prints, items, offsets, tables) in self.windows.items():
-                starts = np.arange(0, min(CHUNK, len(sums) - window), stride(window))
-                text = np.searchsorted(ends, low + starts, "right")
-                inside = low + starts + window <= ends[np.minimum(text, len(ends) - 1)]
-                if not inside.any():
-                    continue
                 step = stride(window)
-                own = np.packbits(sums[window::step][:len(starts)] > sums[::step][:len(starts)], axis=1).view(np.uint64).ravel()[inside]
-                starts, text = starts[inside], text[inside]
+                skipped = np.maximum(-((begins[here] - low) // step), 0)  # each text has its own strides, whatever stands beside it
+                last = np.minimum(ends[here] - window, low + CHUNK - 1)
+                n = np.maximum((last - begins[here]) // step + 1 - skipped, 0)
+                if not n.any():
+                    continue
+                text = np.repeat(np.arange(here.start, here.stop), n)
+                starts = np.repeat(begins[here] - low + step * (skipped - np.cumsum(n) + n), n) + step * np.arange(n.sum())
+                own = fingerprints(sums, starts, window)
                 close = []
                 for byte, (order, first) in zip(own.view(np.uint8).reshape(-1, 8).T, tables):
                     n = first[byte.astype(int) + 1] - first[byte]
@@ -114,12 +128,37 @@ class ItemIndex:
                 for t, k, start in set(zip(text[at].tolist(), items[entry].tolist(), start.tolist())):
                     if (t, k, start) not in found:
                         found[t, k, start] = self.similarity(k, words[start:min(start + self.words[k], ends[t])])
+        for t, k, start in self.shared_starts(words, begins, ends):
+            if (t, k, start) not in found:
+                found[t, k, start] = self.similarity(k, words[start:min(start + self.words[k], ends[t])])
         best: dict = {}
         for (t, k, start), s in found.items():
             if s >= self.threshold and (s, -start) > best.get((t, k), (0.0, 0)):
                 best[t, k] = s, -start
         return [(t, k, s, -start - int(begins[t])) for (t, k), (s, start) in sorted(best.items())]
 
+    def shared_starts(self, words: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> Iterable[tuple[int, int, int]]:
+        """Where passages can start (text number, item number, word) in texts that hold enough of an item's shingles."""
+        shingles = shingle_hashes(words, SHINGLE)
+        at = np.flatnonzero(self.sieve[shingles >> np.uint64(64 - SIEVE_BITS)])
+        text = np.searchsorted(ends, at, "right")
+        at, text = at[at + SHINGLE <= ends[text]], text[at + SHINGLE <= ends[text]]
+        places, items, offsets = self.places
+        first = np.searchsorted(places, shingles[at])
+        n = np.searchsorted(places, shingles[at], "right") - first
+        entry = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n - first, n)
+        at, text, item = np.repeat(at, n), np.repeat(text, n), items[entry]
+        order = np.lexsort((at, item, text))
+        at, text, item, offset = at[order], text[order], item[order], offsets[entry][order]
+        cuts = np.flatnonzero(np.append(True, (text[1:] != text[:-1]) | (item[1:] != item[:-1]))) if len(at) else []
+        for low, high in zip(cuts, [*cuts[1:], len(at)]):
+            t, k = int(text[low]), int(item[low])
+            held = np.isin(self.shingles[k], shingles[at[low:high]])
+            if self.weights[k][held].sum() >= self.threshold * self.weights[k].sum() * (1 - 1e-9):
+                aligned = np.maximum(at[low:high] - offset[low:high], begins[t])
+                whole = len(held) == held.sum() and (aligned == aligned[0]).all()
+                yield from ((t, k, start) for start in np.unique(aligned if whole else np.append(aligned, at[low:high])).tolist())
+
     def similarity(self, k: int, passage: np.ndarray) -> float:
         """The weighted share of an item's shingles that a passage holds."""
         own, other = self.shingles[k], shingle_hashes(passage, min(SHINGLE, self.words[k]))

@@ -212,6 +212,21 @@ def test_benchmark_items_are_found_whole_and_edited():
     assert edited >= 0.8 * sum(len(i) >= 35 for i in items)
 
 
+def test_every_edited_benchmark_item_is_found_whatever_stands_beside_it():
+    rng = random.Random(31)
+    items = [words(rng, 100) for _ in range(150)]
+    index = benchmarks.ItemIndex(range(150), [" ".join(i) for i in items], 0.8)
+    hashes, texts = benchmarks.WordHashes(), []
+    for item in items:
+        edited = list(item)
+        for at in rng.sample(range(100), 3):
+            edited[at] = "other"
+        texts.append(hashes.of(" ".join(words(rng, rng.randint(0, 90)) + edited + words(rng, 30))))
+    alone = [(k, *m[1:]) for k, text in enumerate(texts) for m in index.search(text, np.array([len(text)]))]
+    assert [m[:2] for m in alone] == [(k, k) for k in range(150)]
+    assert index.search(np.concatenate(texts), np.cumsum([len(t) for t in texts])) == alone
+
+
 def test_language_is_recognised_on_texts_not_learned_from(spark):
     rng, rows = random.Random(10), []
     letters = {"xa": "abcde", "xb": "defgh", "xc": "ghijk"}
