@@ -196,6 +196,15 @@ def test_record_run_history_keeps_runs_and_collapses_repeats(spark, odd, tmp_pat
     assert all(dict(t)["run.source"] == "riskloom" for t in runs["tags"])
 
 
+def test_record_run_history_keeps_metrics_before_the_first_epoch(spark, odd, tmp_path):
+    for name in ("experiments", "runs"):
+        spark.read.parquet(os.path.join(odd, f"{name}.parquet")).write.parquet(str(tmp_path / f"{name}.parquet"))
+    one = spark.read.parquet(os.path.join(odd, "run_metrics.parquet")).limit(1)
+    one.withColumns({"key": F.lit("start_loss"), "step": F.lit(0).cast("long")}).write.parquet(str(tmp_path / "run_metrics.parquet"))
+    got = training.record_run_history(spark, str(tmp_path), str(tmp_path / "store")).collect()
+    assert [(r.key, r.step) for r in got] == [("start_loss", 0)]
+
+
 def test_split_metrics_brute_force_with_ties(spark):
     rng = np.random.default_rng(5)
     # Made-up logits on a coarse grid so that many tie, across two splits; a third split has one class only.
