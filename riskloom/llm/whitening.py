@@ -48,7 +48,8 @@ def _add_up(parts: DataFrame) -> DataFrame:
         for batch in batches:
             for row, sums in zip(batch["row"], batch["sums"]):
                 totals[row] = totals[row] + sums if row in totals else np.array(sums)
-        yield pd.DataFrame({"row": list(totals), "sums": list(totals.values())})
+        if totals:
+            yield pd.DataFrame({"row": list(totals), "sums": list(totals.values())})
 
     return parts.repartition("row").mapInPandas(total, "row int, sums array<double>")
 

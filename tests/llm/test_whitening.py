@@ -64,3 +64,12 @@ def test_large_entries_stay_exact_and_tables_without_variance_give_no_rows(spark
     assert near[1] == 2**58 + (3 * 256 - 768) ** 2 and near[0] == 4 * 2**58 + 768**2
     assert whitening.whiten(table((1.0, 2.0), (1.0, 2.0))).count() == 0
     assert whitening.whiten(table()).count() == 0
+
+
+def test_tasks_without_rows_add_nothing(spark):
+    rows = spark.createDataFrame([(0, i, [float(i), float(i * i % 7)], None) for i in range(5)], VECTORS)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        assert whitening.whiten(rows.repartition(20)).count() == 10
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
