@@ -210,40 +210,42 @@ def serve_scores(uploads: DataFrame, model: Model, keys: Sequence[str] = ("uploa
     aligned (unstandardized) inputs, ``prob_default``, ``prediction`` and
     ``threshold``.
     """
-    thr = model.threshold if threshold is None else float(threshold)
-    stats = model.stats()
     aligned = uploads.select(*[F.col(k) for k in keys],
                              *[finite_or_zero(c).alias(f) for c, f in
                                zip(aligned_upload_features(model.feature_order), model.feature_order)])
+    return score_aligned(aligned, model, keys, threshold, keep_inputs)
+
+
+def score_aligned(aligned: DataFrame, model: Model, keys: Sequence[str], threshold: float | None = None,
+                  keep_inputs: bool = True) -> DataFrame:
+    """Standardize, forward and decide for rows that hold one finite double per model feature."""
+    thr = model.threshold if threshold is None else float(threshold)
+    stats = model.stats()
     scaled = [standardize_col(F.col(f), *stats[f]) for f in model.feature_order]
-    z = logit_column(uploads.sparkSession, model, scaled)
-    prob = sigmoid(z)
+    prob = sigmoid(logit_column(aligned.sparkSession, model, scaled))
     out = aligned.select(*[F.col(k) for k in keys], *[F.col(f) for f in model.feature_order], prob.alias("prob_default"))
-    out = out.select(
+    return out.select(
         *[F.col(k) for k in keys], *([F.col(f) for f in model.feature_order] if keep_inputs else []),
         "prob_default",
         F.when(F.col("prob_default") >= F.lit(thr), F.lit(1)).otherwise(F.lit(0)).alias("prediction"),
         F.lit(thr).alias("threshold"),
     )
-    return out
 
 
 def validate_uploads(uploads: DataFrame, feature_order: Sequence[str],
                      allowed_extra: Sequence[str] = ("id", "label", "sex")) -> DataFrame:
     """Per uploaded file: rows, missing features, extra columns, bad values, unreadable sex.
 
-    Value checks use each row's own ``present`` list; the column lists use
-    the list of the file's first line (the smallest one on a tie), so they are
-    the same on every run.
+    Each row is judged by its own ``present`` list.  A feature is missing if
+    any row's list lacks it (``sex_num`` only where ``sex`` is absent too); an
+    extra column is one that any row's list names.
     """
     feats = list(feature_order)
     numeric = [f for f in feats if f != "sex_num"]
 
     def has(name: str) -> Column:
-        return F.array_contains(F.col("present"), name)
+        return F.coalesce(F.array_contains(F.array_compact("present"), name), F.lit(False))
 
-    feat_arr = F.array(*[F.lit(f) for f in feats])
-    known = F.array(*[F.lit(x) for x in feats + list(allowed_extra)])
     nonfinite = F.lit(False)
     nulls = F.lit(False)
     for f in numeric:
@@ -252,20 +254,18 @@ def validate_uploads(uploads: DataFrame, feature_order: Sequence[str],
         nulls = nulls | (has(f) & F.col(f).isNull())
     if "sex_num" in feats:
         nulls = nulls | (has("sex_num") & F.col("sex_num").isNull())
-    sex_file = has("sex") & ~has("sex_num")
-    unknown = sex_file & (F.col("sex").isNull() | ~F.col("sex").isin("male", "female"))
-    per_file = uploads.groupBy("upload_id").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.min(F.struct("row_no", "present"))["present"].alias("_present"),
-        F.count_if(nonfinite).alias("nonfinite_rows"),
-        F.count_if(nulls).alias("null_rows"),
-        F.count_if(unknown).alias("unknown_sex"),
-    )
-    sex_ok = F.array_contains(F.col("_present"), "sex") | F.array_contains(F.col("_present"), "sex_num")
-    missing_f = F.filter(feat_arr, lambda f: ~F.array_contains(F.col("_present"), f) & ~((f == F.lit("sex_num")) & sex_ok))
-    extra = F.filter(F.col("_present"), lambda c: ~F.array_contains(known, c))
-    return per_file.select("upload_id", "rows", missing_f.alias("missing_features"), extra.alias("extra_columns"),
-                           "nonfinite_rows", "null_rows", "unknown_sex")
+    unknown = has("sex") & ~has("sex_num") & (F.col("sex").isNull() | ~F.col("sex").isin("male", "female"))
+    lacks = {f: ~has(f) & ~(has("sex") if f == "sex_num" else F.lit(False)) for f in feats}
+    known = F.array(*[F.lit(x) for x in feats + list(allowed_extra)])
+    # Rows of a file share few lists, so distinct lists are merged before their names.
+    lists = uploads.groupBy("upload_id", "present").agg(
+        F.count(F.lit(1)).alias("rows"), *[F.count_if(c).alias(n) for n, c in (
+            ("nonfinite_rows", nonfinite), ("null_rows", nulls), ("unknown_sex", unknown))])
+    return lists.groupBy("upload_id").agg(
+        F.sum("rows").alias("rows"),
+        F.array_compact(F.array(*[F.when(F.bool_or(c), F.lit(f)) for f, c in lacks.items()])).alias("missing_features"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set(F.array_except(F.array_compact("present"), known))))).alias("extra_columns"),
+        *[F.sum(c).alias(c) for c in ("nonfinite_rows", "null_rows", "unknown_sex")])
 
 
 def inference_log_rows(scored: DataFrame, feature_order: Sequence[str], timestamp: Column) -> DataFrame:

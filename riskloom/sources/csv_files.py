@@ -1,29 +1,21 @@
-"""Header CSV files of applicants, as the credit data set is distributed.
+"""Header CSV files of applicants, as the credit data set is distributed, and as users upload them.
 
 The public credit-delinquency data set ships as header CSV files whose first
 column has a blank name (a written index) and whose other columns use long
-descriptive names.  ``read_applicant_csv`` reads such files, or files that
-already use the short names, into the declared applicant schema:
-
-* every column is read as text (``inferSchema`` would need an extra pass over
-  the data, and one ``NA`` token would turn a numeric column into text);
-* columns are bound by name, never by position, so any column order works;
-* ``NA``, ``NaN`` and empty strings become NULL;
-* the blank-named index column (Spark names it ``_c0``) becomes ``id``;
-* absent optional columns (``id``, ``label``) are NULL; absent features are
-  an error.
-
-Casting happens in one projection, so filters and column selections made
-after the read still reach the CSV scan.
+descriptive names.  Columns are bound by the name in each file's own header, so
+files may differ in columns and order.  Missing values (empty, ``NA``, ``N/A``,
+``NaN``, ``null``) and absent columns are NULL.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from riskloom.functions.columns import quoted
+from riskloom.sources import csv_text
 from riskloom.sources.schemas import APPLICANTS, SCORE_UPLOADS
 from riskloom.sources.tables import MissingColumnError
 
@@ -45,39 +37,44 @@ SOURCE_NAMES = {
 # Names Spark or pandas give a blank header: the written row index.
 INDEX_NAMES = ("_c0", "Unnamed: 0", "")
 
-NULL_TOKENS = ("", "NA", "NaN", "nan", "null", "NULL")
-
 OPTIONAL = ("id", "label")
 
 
-def _text_to(c, data_type):
-    trimmed = F.trim(c)
-    value = F.when(trimmed.isin(*NULL_TOKENS), F.lit(None)).otherwise(trimmed)
-    # Counts may be written as "3.0": integral text casts exactly, other text goes through double.
-    if data_type.typeName() in ("integer", "long"):
-        return F.coalesce(value.try_cast(data_type), value.try_cast("double").try_cast(data_type))
-    return value.try_cast(data_type)
+def column_names(target: str, names: Mapping[str, str] = SOURCE_NAMES) -> tuple[str, ...]:
+    """The headers under which files carry the column ``target``."""
+    return tuple(n for n, t in names.items() if t == target) + (INDEX_NAMES if target == "id" else ()) + (target,)
+
+
+def applicant_lines(lines: DataFrame, keep: Sequence[str] = (), names: Mapping[str, str] | None = None) -> DataFrame:
+    """``keep`` columns, the applicant columns and ``reason``, which tells why a line is unreadable and is null for others.
+
+    ``lines`` has ``header`` and ``fields``.  Without ``names``, only the data set's own names are known.
+    """
+    own = {t: n for n, t in SOURCE_NAMES.items()} | {"id": ""}
+    texts = {f.name: csv_text.named(*(column_names(f.name, names) if names else (own[f.name],))) for f in APPLICANTS.fields}
+    kinds = {f.name: f.dataType.simpleString() for f in APPLICANTS.fields}
+    return lines.select(*keep, *[csv_text.number(t, kinds[c]).alias(c) for c, t in texts.items()],
+                        csv_text.why_unreadable([(own[c], t, kinds[c]) for c, t in texts.items()]).alias("reason"))
 
 
 def read_applicant_csv(spark: SparkSession, path: str, names: Mapping[str, str] = SOURCE_NAMES) -> DataFrame:
-    """Applicant CSV file(s) under ``path`` in the declared applicant schema."""
-    raw = spark.read.option("header", True).option("inferSchema", False).option("mode", "PERMISSIVE").csv(path)
-    by_target: dict[str, str] = {}
-    for col in raw.columns:
-        target = "id" if col in INDEX_NAMES else names.get(col, col)
-        if target in by_target:
-            raise ValueError(f"columns {by_target[target]!r} and {col!r} both map to {target!r}")
-        by_target[target] = col
-    absent = [f.name for f in APPLICANTS.fields if f.name not in by_target and f.name not in OPTIONAL]
-    if absent:
-        raise MissingColumnError(f"missing column(s): {', '.join(absent)}")
-    cols = []
-    for f in APPLICANTS.fields:
-        if f.name in by_target:
-            cols.append(_text_to(F.col(f"`{by_target[f.name]}`"), f.dataType).alias(f.name))
-        else:
-            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
-    return raw.select(*cols)
+    """Applicant CSV file(s) under ``path`` in the declared applicant schema.
+
+    Files are read in splits of lines, so they may be of any size; fields must
+    not hold line breaks.  An absent feature is an error, and so is a line that
+    cannot be read, when it is reached.
+    """
+    raw = spark.read.text(path).where("value != ''").select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+                                                            F.monotonically_increasing_id().alias("nth"))
+    headers = raw.where("block = 0").groupBy("file").agg(F.min_by("value", "nth").alias("first")).withColumn("header", csv_text.line_fields(F.col("first")))
+    for found in headers.select("header").distinct().collect():
+        absent = [f.name for f in APPLICANTS.fields if f.name not in OPTIONAL and not set(column_names(f.name, names)) & set(found.header)]
+        if absent:
+            raise MissingColumnError(f"missing column(s): {', '.join(absent)}")
+    lines = raw.join(headers, "file").where("value != first").withColumn("fields", csv_text.line_fields(F.col("value")))
+    rows = applicant_lines(lines, ["file"], names)
+    readable = F.when(F.col("reason").isNull(), True).otherwise(F.raise_error(F.concat("file", F.lit(": "), "reason")).cast("boolean"))
+    return rows.where(readable).select(*APPLICANTS.fieldNames())
 
 
 def write_applicant_csv(df: DataFrame, path: str, names: Mapping[str, str] = SOURCE_NAMES) -> None:
@@ -129,8 +126,9 @@ def read_upload_csv(spark: SparkSession, path: str, upload_id: int | None = None
         if f.name not in by_target:
             cols.append(F.lit(None).cast(f.dataType).alias(f.name))
         elif f.dataType.typeName() == "string":
-            c = F.col(f"`{by_target[f.name]}`")
+            c = F.col(quoted(by_target[f.name]))
             cols.append(F.when(c == F.lit(""), F.lit(None)).otherwise(c).alias(f.name))
         else:
-            cols.append(_text_to(F.col(f"`{by_target[f.name]}`"), f.dataType).alias(f.name))
+            text = F.trim(F.col(quoted(by_target[f.name])))
+            cols.append(csv_text.number(F.when(~text.isin(*csv_text.NULL_TOKENS), text), f.dataType.simpleString()).alias(f.name))
     return rows.select(*cols)

@@ -232,8 +232,7 @@ def test_validate_uploads_brute_force(spark, request, which):
     got = q.validate_uploads(spark, d).toPandas().set_index("upload_id")
     assert sorted(got.index) == sorted(u["upload_id"].unique())
     for uid, g in u.groupby("upload_id"):
-        present = min((r, tuple(p)) for r, p in zip(g["row_no"], g["present"]))[1]
-        has = set(present) | ({"sex_num"} if "sex" in present else set())
+        lists = [set(p) | ({"sex_num"} if "sex" in p else set()) for p in g["present"]]
         mine = raw.filter(pc.equal(raw["upload_id"], uid))
         row_present = [set(p) for p in mine["present"].to_pylist()]
         nulls = np.zeros(len(g), dtype=bool)
@@ -247,8 +246,8 @@ def test_validate_uploads_brute_force(spark, request, which):
                 bad |= listed & ~isnull & ~np.isfinite(vals)
         row = got.loc[uid]
         assert row["rows"] == len(g)
-        assert list(row["missing_features"]) == [f for f in order if f not in has]
-        assert list(row["extra_columns"]) == [c for c in present if c not in set(order) | {"id", "label", "sex"}]
+        assert list(row["missing_features"]) == [f for f in order if any(f not in p for p in lists)]
+        assert list(row["extra_columns"]) == sorted(set().union(*lists) - set(order) - {"id", "label", "sex", None})
         assert row["nonfinite_rows"] == int(bad.sum())
         assert row["null_rows"] == int(nulls.sum())
         sex_file = np.array([("sex" in p) and ("sex_num" not in p) for p in row_present])
