@@ -6,51 +6,34 @@ follow one pattern instead:
 
 1. reduce the input to one row per distinct ordered value (a partial,
    map-side-combined aggregate, so a hot value costs one row);
-2. cut the distinct values of each group into order-preserving buckets whose
-   bounds come from an approximate quantile sketch;
+2. cut the values into order-preserving buckets by a rule that needs only the
+   value itself, so nothing is counted or sketched first;
 3. total each bucket and take running offsets over that small table;
 4. add a window sum inside each bucket.
-
-The result is exact even though the bucket bounds are approximate: only the
-balance of the buckets depends on the sketch.  Grouping keys must have a
-small, bounded number of distinct values (columns, masks, classes); the
-per-group tables that are broadcast have ``groups x buckets`` rows.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, ByteType, IntegerType, LongType, ShortType
-
-# Distinct values that one window partition holds; buckets grow in number, not in size.
-ROWS_PER_BUCKET = 500_000
 
+# Values are cut into about this many buckets for every factor of e between them.
+BUCKETS_PER_FACTOR = 4096
 
-def bucket_count_for(largest_group: int) -> int:
-    """Buckets for a group of at most ``largest_group`` ordered values."""
-    return max(1, math.ceil((largest_group or 0) / ROWS_PER_BUCKET))
 
+def value_bucket(value: Column) -> Column:
+    """A whole number that never falls as ``value`` rises: its sign and scaled logarithm.
 
-def _bucket_count(df: DataFrame, keys: Sequence[str]) -> int:
-    if keys:
-        largest = df.groupBy(*keys).count().agg(F.max("count")).first()[0]
-    else:
-        largest = df.count()
-    return bucket_count_for(largest)
+    Values less than one part in some thousands apart share a bucket, and so do
+    all within a millionth of a thousandth around 0.  NaN comes last, as in Spark's order.
+    """
+    v = value.cast("double")
+    return F.when(F.isnan(v), F.lit(2**63 - 1)).otherwise(F.floor(F.signum(v) * F.log1p(F.abs(v) * 2.0**20) * BUCKETS_PER_FACTOR))
 
 
-def running_totals(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: str,
-    weights: Sequence[str],
-    descending: bool = False,
-    buckets: int | None = None,
-) -> DataFrame:
+def running_totals(df: DataFrame, keys: Sequence[str], order: str, weights: Sequence[str], descending: bool = False) -> DataFrame:
     """Add ``<w>_before`` and ``<w>_total`` for every weight column ``w``.
 
     ``df`` holds one row per ``(keys..., order)``.  ``<w>_before`` sums ``w``
@@ -58,53 +41,21 @@ def running_totals(
     (ascending, or descending when asked); ``<w>_total`` sums the group.
     """
     keys = list(keys)
-    o = F.col(order)
-    if descending:
-        integral = isinstance(df.schema[order].dataType, (LongType, IntegerType, ShortType, ByteType))
-        # Bitwise complement reverses the order of integers without overflow.
-        o = F.bitwise_not(o) if integral else -o
-    t = df.withColumn("_o", o)
-    n_buckets = buckets if buckets is not None else _bucket_count(t, keys)
-
-    if n_buckets <= 1:
-        w_before = Window.partitionBy(*keys).orderBy("_o").rowsBetween(Window.unboundedPreceding, -1)
-        w_all = Window.partitionBy(*keys)
-        cols = []
-        for w in weights:
-            cols.append(F.coalesce(F.sum(w).over(w_before), F.lit(0)).alias(f"{w}_before"))
-            cols.append(F.sum(w).over(w_all).alias(f"{w}_total"))
-        return t.select("*", *cols).drop("_o")
-
-    probs = [i / n_buckets for i in range(1, n_buckets)]
-    accuracy = max(10_000, 50 * n_buckets)
-    sketch = F.percentile_approx("_o", probs, accuracy).alias("_bounds")
-    if keys:
-        # One row per group of ``keys``, which callers keep to a small, bounded set.
-        t = t.join(F.broadcast(t.groupBy(*keys).agg(sketch)), keys)
-    else:
-        # A single array of one value per bucket becomes a literal.
-        edges = t.agg(sketch).first()[0] or []
-        t = t.withColumn("_bounds", F.array(*[F.lit(e) for e in edges]).cast(ArrayType(t.schema["_o"].dataType)))
-    # How many bounds lie below the value, by halving steps.
-    steps = F.array(*[F.lit(1 << k) for k in range(n_buckets.bit_length() - 1, -1, -1)])
-    t = t.withColumn("_b", F.aggregate(steps, F.lit(0), lambda at, step: F.when(
-        F.get("_bounds", at + step - 1) < F.col("_o"), at + step).otherwise(at))).drop("_bounds")
-
-    per_bucket = t.groupBy(*keys, "_b").agg(*[F.sum(w).alias(f"_bt_{w}") for w in weights])
-    w_prev = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    w_grp = Window.partitionBy(*keys)
-    offsets = per_bucket.select(
-        *keys,
-        "_b",
-        *[F.coalesce(F.sum(f"_bt_{w}").over(w_prev), F.lit(0)).alias(f"_off_{w}") for w in weights],
-        *[F.sum(f"_bt_{w}").over(w_grp).alias(f"{w}_total") for w in weights],
-    )
-    # groups x buckets rows, at most a few thousand per group.
-    t = t.join(F.broadcast(offsets), keys + ["_b"])
-    w_in = Window.partitionBy(*keys, "_b").orderBy("_o").rowsBetween(Window.unboundedPreceding, -1)
-    cols = [(F.col(f"_off_{w}") + F.coalesce(F.sum(w).over(w_in), F.lit(0))).alias(f"{w}_before") for w in weights]
-    out = t.select("*", *cols)
-    return out.drop("_o", "_b", *[f"_off_{w}" for w in weights])
+    way = F.desc if descending else F.asc
+    t = df.withColumn("_b", value_bucket(F.col(order)))
+    earlier = Window.partitionBy(*keys).orderBy(way("_b")).rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(*keys)
+    offsets = t.groupBy(*keys, "_b").agg(*[F.sum(w).alias(w) for w in weights]).select(
+        *[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], F.col("_b").alias("_kb"),
+        *[F.coalesce(F.sum(w).over(earlier), F.lit(0)).alias(f"_off_{w}") for w in weights],
+        *[F.sum(w).over(whole).alias(f"{w}_total") for w in weights])
+    inside = Window.partitionBy(*keys, "_b").orderBy(way(order)).rowsBetween(Window.unboundedPreceding, -1)
+    t = t.select("*", *[F.coalesce(F.sum(w).over(inside), F.lit(0)).alias(f"_in_{w}") for w in weights])
+    same = F.col("_b") == F.col("_kb")
+    for i, k in enumerate(keys):
+        same = same & F.col(k).eqNullSafe(F.col(f"_k{i}"))
+    added = [c for w in weights for c in ((F.col(f"_off_{w}") + F.col(f"_in_{w}")).alias(f"{w}_before"), F.col(f"{w}_total"))]
+    return t.join(offsets, same).select(*df.columns, *added)
 
 
 def value_counts(long_df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -121,7 +72,6 @@ def exact_quantiles(
     keys: Sequence[str],
     value: str,
     probs: Sequence[float],
-    buckets: int | None = None,
 ) -> DataFrame:
     """Linearly interpolated quantiles per group, as NumPy's default method.
 
@@ -132,7 +82,7 @@ def exact_quantiles(
     """
     keys = list(keys)
     vc = value_counts(long_df, keys, value)
-    rt = running_totals(vc, keys, value, ["_cnt"], buckets=buckets)
+    rt = running_totals(vc, keys, value, ["_cnt"])
     n = F.col("_cnt_total")
     start = F.col("_cnt_before")
     end = start + F.col("_cnt")

@@ -17,7 +17,7 @@ from riskloom.functions import preset
 from riskloom.functions.columns import cap, clean_col, clip, log1p_pos, missing, safe_ratio
 from riskloom.functions.columns import standardize as standardize_col
 from riskloom.functions.keyed import keyed_choice, keyed_hash
-from riskloom.functions.ordered import exact_quantiles, running_totals, unpivot_values
+from riskloom.functions.ordered import exact_quantiles, unpivot_values
 from riskloom.sources.tables import MissingColumnError
 
 
@@ -187,36 +187,46 @@ def _as_fraction(x: float) -> tuple[int, int]:
     return f.numerator, f.denominator
 
 
+# Columns that tell a raw applicant line from others: every job draws the same split from them.
+SPLIT_COLUMNS = (preset.ID, preset.LABEL, *preset.FEATURES)
+
+
 def stratified_split(df: DataFrame, label: str = preset.LABEL, seed: int = preset.SPLIT_SEED,
-                     share: float = preset.VALIDATION_SHARE, line_col: str = "line_key",
-                     id_col: str = preset.ID) -> DataFrame:
+                     share: float = preset.VALIDATION_SHARE, by: Sequence[str] = SPLIT_COLUMNS) -> DataFrame:
     """Seeded stratified split with exact class quotas; adds ``split``.
 
     Rows with a NULL label are dropped.  Within each class, the rows with
-    the smallest keyed hash form the validation share.  The per-class hash
-    cut-off is found with distributed running counts, then applied as a
-    literal, so the split itself is a narrow projection.  The hash covers
-    ``line_col`` when present (a per-line identity from the scan), else the
-    row's id and values.
+    the smallest keyed hash of the columns ``by`` form the validation share, so
+    jobs that add or drop other columns get the same split as long as these
+    hold the raw values.  The hash cut-off of a class is found in two steps:
+    the count of every hash prefix tells in which prefix the quota is reached,
+    and only that prefix is counted by whole hashes.  The split itself is a
+    narrow projection.
     """
     rows = df.where(F.col(label).isNotNull())
-    ident = [F.col(line_col)] if line_col in df.columns else [F.col(c) for c in df.columns]
-    rows = rows.withColumn("_h", keyed_hash(seed, "split", F.col(id_col), *ident))
+    rows = rows.withColumn("_h", keyed_hash(seed, "split", *[F.col(c) for c in by if c in df.columns]))
     counts = {r[0]: r[1] for r in rows.groupBy(label).count().collect()}
     quotas = split_quotas(counts, share)
 
-    vc = rows.groupBy(label, "_h").agg(F.count(F.lit(1)).alias("_cnt"))
-    rt = running_totals(vc, [label], "_h", ["_cnt"])
-    quota_col = F.lit(None).cast("long")
-    for lab, q in quotas.items():
-        quota_col = F.when(F.col(label) == F.lit(lab), F.lit(q)).otherwise(quota_col)
-    boundary = (
-        rt.withColumn("_q", quota_col)
-        .where((F.col("_cnt_before") < F.col("_q")) & (F.col("_cnt_before") + F.col("_cnt") >= F.col("_q")))
-        .select(label, "_h", (F.col("_q") - F.col("_cnt_before")).alias("_take"), "_cnt")
-        .collect()
-    )
-    cut = {r[label]: (r["_h"], r["_take"], r["_cnt"]) for r in boundary}
+    def reached(counted: DataFrame, at: str, left: Mapping) -> dict:
+        """Per class: the first value of ``at`` whose running count reaches what is ``left``, the count before it, and its own."""
+        before = Window.partitionBy(label).orderBy(at).rowsBetween(Window.unboundedPreceding, -1)
+        quota = F.lit(None).cast("long")
+        for lab, q in left.items():
+            quota = F.when(F.col(label) == F.lit(lab), F.lit(q)).otherwise(quota)
+        run = counted.withColumn("_before", F.coalesce(F.sum("count").over(before), F.lit(0)))
+        hits = run.where((F.col("_before") < quota) & (F.col("_before") + F.col("count") >= quota))
+        return {r[label]: (r[at], r["_before"], r["count"]) for r in hits.collect()}
+
+    # At most 2^20 prefixes per class.
+    prefix = F.shiftright("_h", 44)
+    coarse = reached(rows.groupBy(label, prefix.alias("_p")).count(), "_p", quotas)
+    boundary = F.lit(False)
+    for lab, (p, _, _) in coarse.items():
+        boundary = boundary | ((F.col(label) == F.lit(lab)) & (prefix == F.lit(p)))
+    left = {lab: quotas[lab] - before for lab, (_, before, _) in coarse.items()}
+    fine = reached(rows.where(boundary).groupBy(label, "_h").count(), "_h", left) if coarse else {}
+    cut = {lab: (h, left[lab] - before, count) for lab, (h, before, count) in fine.items()}
 
     val = F.lit(False)
     partial = []

@@ -150,8 +150,8 @@ def prepared_v2(spark: SparkSession, tables_dir: str, out: str) -> tuple[DataFra
     medians = prepare.medians_dict(prepare.fit_medians(train))
     base = prepare.random_category(train, preset.SEX_SEED_TRAIN)
     base = base.withColumn("sex_num", prepare.encode_binary(F.col("sex"))).drop("sex")
-    base = prepare.impute(prepare.cap_values(base), medians)
-    split = prepare.stratified_split(base.select("id", "label", *preset.MODEL_FEATURES))
+    # Drawn from the raw values, as every other job does.
+    split = prepare.impute(prepare.cap_values(prepare.stratified_split(base)), medians).select("split", "id", "label", *preset.MODEL_FEATURES)
     split = _write(split, f"{out}/split")
     state = fit_prepare_v2(split, medians)
     _write(_state_table(spark, state), f"{out}/state")

@@ -2,6 +2,8 @@
 
 import math
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from riskloom.functions.ordered import running_totals
@@ -49,12 +51,30 @@ def test_each_call_returns_only_its_own_log_rows(spark, sf0001, tmp_path):
     assert calls == [n, n] and spark.read.parquet(str(tmp_path / "log")).count() == 2 * n
 
 
-def test_running_totals_are_the_same_in_any_number_of_buckets(spark):
-    df = spark.range(3000).select((F.col("id") % 2).alias("k"), (F.col("id") * 7 % 3001).alias("v"), F.lit(2).alias("w"))
-    for keys in ([], ["k"]):
-        for descending in (False, True):
-            one, many = (rows_of(running_totals(df, keys, "v", ["w"], descending, buckets=b).select("k", "v", "w_before", "w_total")) for b in (1, 1500))
-            assert one == many
+@pytest.mark.parametrize("descending", [False, True])
+def test_running_totals_of_values_of_any_size(spark, descending):
+    rng = np.random.default_rng(1)
+    values = np.unique(np.concatenate([rng.normal(size=300), 1 + rng.random(300) * 1e-12, -(10.0 ** rng.uniform(-300, 300, 200)), [0.0, math.inf, -math.inf, 5e-324]]))
+    rows = [(k, float(v), int(w)) for k in (0, 1, None) for v, w in zip(values, rng.integers(0, 9, len(values)))]
+    got = running_totals(spark.createDataFrame(rows, "k int, v double, w long"), ["k"], "v", ["w"], descending).collect()
+    want = {}
+    for k in (0, 1, None):
+        total = 0
+        for _, v, w in sorted((r for r in rows if r[0] == k), key=lambda r: r[1], reverse=descending):
+            want[k, v] = total
+            total += w
+        want[k] = total
+    assert len(got) == len(rows) and all(r.w_before == want[r.k, r.v] and r.w_total == want[r.k] for r in got)
+
+
+def test_every_job_draws_the_same_split(spark, sf0001, tmp_path):
+    validation = lambda df: sorted(r.id for r in df.where("split = 'validation'").collect())
+    drawn = validation(q.stratified_split(spark, sf0001))
+    assert validation(jobs.prepare_scaled_v1(spark, sf0001, str(tmp_path / "v1"))) == drawn
+    assert validation(jobs.prepare_features_v2(spark, sf0001, str(tmp_path / "v2"))) == drawn
+    jobs.predict_and_export(spark, sf0001, str(tmp_path / "export"))
+    exported = spark.read.parquet(str(tmp_path / "export/predictions_validation"))
+    assert sorted(r.id for r in exported.collect()) == drawn
 
 
 def test_prepared_features_hold_every_labelled_row(spark, sf0001, tmp_path):
