@@ -375,14 +375,12 @@ def standardize(df: DataFrame, stats: Mapping[str, tuple[float, float]]) -> Data
     ])
 
 
-def fitted_transform(df: DataFrame, rows: Sequence[Mapping], caps: Mapping[str, tuple] = preset.CAPS,
-                     id_col: str = preset.ID, keep: Sequence[str] = ()) -> DataFrame:
-    """Model inputs from raw rows and stored state: cap, fill, clip, log, standardize.
+def fitted_columns(df: DataFrame, rows: Sequence[Mapping], caps: Mapping[str, tuple] = preset.CAPS) -> list[Column]:
+    """One double column per stored feature in input order: cap, fill, clip, log, standardize.
 
-    One double column per stored feature in input order; a feature the rows
-    lack counts as 0 before standardizing.  ``keep`` columns pass through.
+    A feature that ``df`` lacks counts as 0 before standardizing.
     """
-    cols = [F.col(id_col)] + [F.col(k) for k in keep]
+    cols = []
     for r in rows:
         name = r["feature"]
         if name in df.columns:
@@ -398,7 +396,13 @@ def fitted_transform(df: DataFrame, rows: Sequence[Mapping], caps: Mapping[str,
         else:
             x = F.lit(0.0)
         cols.append(standardize_col(x, r["mean"], r["scale"]).alias(name))
-    return df.select(*cols)
+    return cols
+
+
+def fitted_transform(df: DataFrame, rows: Sequence[Mapping], caps: Mapping[str, tuple] = preset.CAPS,
+                     id_col: str = preset.ID, keep: Sequence[str] = ()) -> DataFrame:
+    """Model inputs from raw rows and stored state; ``keep`` columns pass through."""
+    return df.select(F.col(id_col), *[F.col(k) for k in keep], *fitted_columns(df, rows, caps))
 
 
 def _per_feature(spark: SparkSession, columns: Sequence[str]) -> DataFrame:
@@ -415,5 +419,5 @@ __all__ = [
     "select_features", "select_numeric", "labelled_rows", "cap_values", "fit_medians", "approx_fit_medians",
     "medians_dict", "impute", "random_category", "encode_binary", "upload_sex_num", "split_quotas",
     "stratified_split", "split_class_sizes", "fit_winsor", "fit_scaler", "class_weight", "state_rows",
-    "winsorize", "log_transform", "standardize", "fitted_transform", "null_mask_counts", "safe_ratio",
+    "winsorize", "log_transform", "standardize", "fitted_columns", "fitted_transform", "null_mask_counts", "safe_ratio",
 ]

@@ -119,31 +119,60 @@ def check_width(model: Model, width: int) -> None:
         raise InputWidthError(f"input has {width} features but model {model.run_id!r} expects {model.input_width}")
 
 
-def logit_column(spark: SparkSession, model: Model, inputs: Sequence[Column]) -> Column:
-    """The model's output logit for each row, from its ordered input columns.
-
-    NULL inputs count as 0.  The activation stored with the model (ReLU if
-    none is) follows every layer but the last.
-    """
+def _rest_of_network(h: np.ndarray, layers: Sequence[tuple[np.ndarray, np.ndarray]], activation: str) -> np.ndarray:
+    """Logits from the first layer's sums ``h``."""
     from riskloom.operators.mlp import _act
 
+    for w, b in layers[1:]:
+        h = _act(h, activation) @ w.T + b
+    return h[:, 0]
+
+
+def _network(spark: SparkSession, model: Model, inputs: Sequence[Column]):
+    """What a task needs to run the model: its broadcast layers, its activation and the packed inputs.
+
+    The activation stored with the model (ReLU if none is) follows every layer but the last.
+    """
     check_width(model, len(inputs))
     ship_package(spark)
-    bc = spark.sparkContext.broadcast([(w, b) for w, b in model.layers])
-    activation = model.registry_row.get("activation") or "relu"
+    return (spark.sparkContext.broadcast([(w, b) for w, b in model.layers]), model.registry_row.get("activation") or "relu",
+            F.struct(*[c.alias(f"x{i}") for i, c in enumerate(inputs)]))
+
+
+def _numbers(x: pd.DataFrame) -> np.ndarray:
+    return np.nan_to_num(x.to_numpy(dtype=np.float64, na_value=0.0), nan=0.0)
+
+
+def logit_column(spark: SparkSession, model: Model, inputs: Sequence[Column]) -> Column:
+    """The model's output logit for each row, from its ordered input columns; NULL inputs count as 0."""
+    bc, activation, packed = _network(spark, model, inputs)
 
     @pandas_udf("double")
     def _forward(x: pd.DataFrame) -> pd.Series:
-        layers = bc.value
-        h = x.to_numpy(dtype=np.float64, na_value=0.0)
-        h = np.nan_to_num(h, nan=0.0)
-        for k, (w, b) in enumerate(layers):
-            h = h @ w.T + b
-            if k < len(layers) - 1:
-                h = _act(h, activation)
-        return pd.Series(h[:, 0])
-
-    return _forward(F.struct(*[c.alias(f"x{i}") for i, c in enumerate(inputs)]))
+        w, b = bc.value[0]
+        return pd.Series(_rest_of_network(_numbers(x) @ w.T + b, bc.value, activation))
+
+    return _forward(packed)
+
+
+def neutralized_logits(spark: SparkSession, model: Model, inputs: Sequence[Column]) -> Column:
+    """Array of logits: first the row's own, then one per input with that input set to 0.
+
+    Only the first layer sees the inputs, so each neutralized pass starts from
+    its sums less the one input's share.
+    """
+    bc, activation, packed = _network(spark, model, inputs)
+
+    @pandas_udf("array<double>")
+    def _forward(x: pd.DataFrame) -> pd.Series:
+        w, b = bc.value[0]
+        values = _numbers(x)
+        sums = values @ w.T + b
+        logits = [_rest_of_network(sums, bc.value, activation)]
+        logits += [_rest_of_network(sums - np.outer(values[:, i], w[:, i]), bc.value, activation) for i in range(values.shape[1])]
+        return pd.Series(list(np.stack(logits, axis=1)))
+
+    return _forward(packed)
 
 
 def sigmoid(z: Column) -> Column:
