@@ -1,33 +1,35 @@
 """Pairwise Pearson and Spearman correlation, each pair over its complete rows.
 
-Pearson takes central moments (``covar_pop`` and ``var_pop``, numerically
-stable) of every pair over the rows where both values are present, from a
-long table of one cell per pair and row; a constant column gives a zero
-variance and a NULL result instead of a division error.
+Moments of all pairs come from matrix products over Arrow batches: every task
+returns a few numbers per pair, centred on its own means, and a constant column
+gives a zero variance and a NULL result.
 
 Spearman must rank again for every pair after dropping that pair's missing
 rows.  A pair's row set depends only on which of its columns can be missing,
 its *mask*.  Each row carries a validity signature (a bit per nullable
 column); value counts by ``(column, value, signature)`` give the counts
-under every mask without touching rows again, distributed running totals
-turn them into mid-ranks, and each column's ranks are joined back to the
-rows once.  The same long-form moments of the rank columns finish it.
+under every mask without touching rows again, and running totals turn them into
+mid-ranks.  Rows are then taken apart into cells, the cells meet the ranks of
+their values in one join for all columns, and each row is put together again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import combinations_with_replacement
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions import preset
-from riskloom.functions.columns import clean_col
+from riskloom.functions.columns import clean_col, quoted
 from riskloom.functions.ordered import running_totals
 
-# Distinct values of a rank table that may be broadcast to every task.
-BROADCAST_RANK_ROWS = 200_000
+#: A value held by more than this share of a column's rows is ranked by a broadcast table, which
+#: has at most as many rows as fit into 1, so that no task gets all rows of a common value.
+COMMON_SHARE = 0.001
 
 
 def all_pairs(columns: Sequence[str]) -> list[tuple[str, str]]:
@@ -38,7 +40,7 @@ class _Masks:
     """Masks of the pairs: the set of a pair's columns that can be missing."""
 
     def __init__(self, vals: DataFrame, columns: Sequence[str], pairs: Sequence[tuple[str, str]]):
-        miss = vals.selectExpr(*[f"count_if({c} IS NULL) AS {c}" for c in columns]).first()
+        miss = vals.selectExpr(*[f"count_if({quoted(c)} IS NULL) AS {quoted(c)}" for c in columns]).first()
         self.nullable = [c for c in columns if miss[c] > 0]
         self.bit = {c: 1 << i for i, c in enumerate(self.nullable)}
         self.pairs = list(pairs)
@@ -54,51 +56,64 @@ class _Masks:
         return self.bit.get(a, 0) | self.bit.get(b, 0)
 
     def signature(self) -> str:
-        terms = [f"IF({c} IS NULL, 0, {self.bit[c]})" for c in self.nullable]
+        terms = [f"IF({quoted(c)} IS NULL, 0, {self.bit[c]})" for c in self.nullable]
         return " + ".join(terms) if terms else "0"
 
-    @staticmethod
-    def inside(m: int) -> str:
-        return f"(_sig & {m}) = {m}"
 
+def _pair_moments(groups: list[tuple[list[str], list[tuple[int, int, int]]]]) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Moments of pairs over their complete rows, for one task.
 
-def _correlate(rows: DataFrame, masks: _Masks, columns: Sequence[str], value_of) -> DataFrame:
-    """Moments of every pair in long form: one ``(pair, x, y)`` cell per pair and row.
-
-    Cells where either value is missing are dropped, so each pair's moments
-    cover exactly its complete rows.  The aggregate has four functions
-    grouped by pair, so partial aggregation sends one row per pair and task
-    to the shuffle, and the generated code stays small however many pairs
-    there are.
+    Each group has the columns of a matrix and ``(pair, i, j)`` for pairs of them.
     """
-    spark = rows.sparkSession
-    pos = {c: i for i, c in enumerate(columns)}
-    pair_ids = {ab: k for k, ab in enumerate(masks.pairs)}
-    cells = F.explode(F.array(*[
-        F.struct(F.lit(k).alias("_pair"), F.expr(value_of(a, masks.of(a, b))).cast("double").alias("x"),
-                 F.expr(value_of(b, masks.of(a, b))).cast("double").alias("y"))
-        for (a, b), k in pair_ids.items()
-    ]))
-    long = rows.select(cells.alias("_cell")).select("_cell._pair", "_cell.x", "_cell.y")
-    long = long.where(F.col("x").isNotNull() & F.col("y").isNotNull())
-    moments = long.groupBy("_pair").agg(
-        F.count(F.lit(1)).alias("n"), F.var_pop("x").alias("vx"), F.var_pop("y").alias("vy"),
-        F.covar_pop("x", "y").alias("cxy"))
-    # Every ordered pair, including those without a complete row (n = 0).
-    ordered = []
-    for (a, b), k in pair_ids.items():
-        ordered.append((k, a, b, pos[a] * 1000 + pos[b], a == b))
-        if a != b:
-            ordered.append((k, b, a, pos[b] * 1000 + pos[a], False))
-    grid = spark.createDataFrame(ordered, "_pair int, col_a string, col_b string, _pos int, _diag boolean")
-    out = grid.join(F.broadcast(moments), "_pair", "left")
-    n = F.coalesce(F.col("n"), F.lit(0)).cast("long")
-    null = F.lit(None).cast("double")
-    raw = F.try_divide(F.col("cxy"), F.sqrt(F.col("vx") * F.col("vy")))
-    corr = (F.when(F.col("_diag"), F.when((n >= 2) & (F.col("vx") > 0), F.lit(1.0)).otherwise(null))
-            .when((n < 2) | ~(F.col("vx") > 0) | ~(F.col("vy") > 0), null)
-            .otherwise(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), raw))))
-    return out.select("col_a", "col_b", corr.alias("corr"), n.alias("n"), "_pos").orderBy("_pos").drop("_pos")
+    def moments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        centres, sums = [None] * len(groups), [0.0] * len(groups)
+        for batch in batches:
+            for g, (names, _) in enumerate(groups):
+                x = batch[names].to_numpy(dtype=np.float64)
+                there = ~np.isnan(x)
+                if centres[g] is None:
+                    centres[g] = np.where(there, x, 0).sum(axis=0) / np.maximum(there.sum(axis=0), 1)
+                x, there = np.where(there, x - centres[g], 0), there.astype(np.float64)
+                sums[g] = sums[g] + np.stack([there.T @ there, x.T @ there, (x * x).T @ there, x.T @ x])
+        rows = []
+        for (_, pairs), centre, total in zip(groups, centres, sums):
+            for k, i, j in pairs if centre is not None else []:
+                n = total[0][i, j]
+                if n:
+                    mx, my = total[1][i, j] / n, total[1][j, i] / n
+                    rows.append((k, int(n), centre[i] + mx, centre[j] + my, total[2][i, j] - n * mx * mx, total[2][j, i] - n * my * my, total[3][i, j] - n * mx * my))
+        if rows:
+            yield pd.DataFrame(rows, columns=["pair", "n", "mx", "my", "sxx", "syy", "sxy"])
+
+    return moments
+
+
+def _correlate(rows: DataFrame, pairs: Sequence[tuple[str, str]], columns: Sequence[str], groups: dict[int, dict[str, str]], group_of) -> DataFrame:
+    """Correlation of every ordered pair; ``groups[group_of(a, b)]`` names the columns that hold the pair's values."""
+    layout = []
+    for g, names in groups.items():
+        order = list(names)
+        layout.append(([names[c] for c in order], [(k, order.index(a), order.index(b)) for k, (a, b) in enumerate(pairs) if group_of(a, b) == g]))
+    used = [name for names, _ in layout for name in names]
+    parts = rows.select(*[F.col(quoted(n)) for n in used]).mapInPandas(_pair_moments(layout), "pair int, n long, mx double, my double, sxx double, syy double, sxy double")
+    n = F.col("n")
+    # A few numbers per pair and task; means are combined around the overall mean.
+    whole = Window.partitionBy("pair")
+    parts = parts.withColumns({m: F.col(m) - F.sum(n * F.col(m)).over(whole) / F.sum(n).over(whole) for m in ("mx", "my")})
+    moments = parts.groupBy("pair").agg(F.sum(n).alias("n"), F.sum(F.col("sxx") + n * F.col("mx") ** 2).alias("vx"), F.sum(F.col("syy") + n * F.col("my") ** 2).alias("vy"),
+                                        F.sum(F.col("sxy") + n * F.col("mx") * F.col("my")).alias("cxy"))
+    found = {r.pair: r for r in moments.collect()}
+
+    def corr(k: int, diagonal: bool) -> float | None:
+        r = found.get(k)
+        # Rounding leaves a constant column a variance of about 0, not always exactly.
+        if r is None or r.n < 2 or min(r.vx, r.vy) <= 0:
+            return None
+        return 1.0 if diagonal else max(-1.0, min(1.0, r.cxy / (r.vx * r.vy) ** 0.5))
+
+    at = {c: i for i, c in enumerate(columns)}
+    out = [(at[x], at[y], x, y, corr(k, a == b), found[k].n if k in found else 0) for k, (a, b) in enumerate(pairs) for x, y in dict.fromkeys([(a, b), (b, a)])]
+    return rows.sparkSession.createDataFrame([r[2:] for r in sorted(out)], "col_a string, col_b string, corr double, n long")
 
 
 def corr_pearson(df: DataFrame, columns: Sequence[str] = preset.PROFILE_COLUMNS,
@@ -110,9 +125,7 @@ def corr_pearson(df: DataFrame, columns: Sequence[str] = preset.PROFILE_COLUMNS,
     """
     pairs = list(pairs) if pairs is not None else all_pairs(columns)
     vals = df.select(*[clean_col(df, c).cast("double").alias(c) for c in columns])
-    masks = _Masks(vals, columns, pairs)
-    rows = vals.selectExpr("*", f"{masks.signature()} AS _sig")
-    return _correlate(rows, masks, columns, lambda c, m: c)
+    return _correlate(vals, pairs, columns, {0: {c: c for c in columns}}, lambda a, b: 0)
 
 
 def corr_spearman(df: DataFrame, columns: Sequence[str] = preset.PROFILE_COLUMNS,
@@ -121,41 +134,34 @@ def corr_spearman(df: DataFrame, columns: Sequence[str] = preset.PROFILE_COLUMNS
     pairs = list(pairs) if pairs is not None else all_pairs(columns)
     vals = df.select(*[clean_col(df, c).cast("double").alias(c) for c in columns])
     masks = _Masks(vals, columns, pairs)
-    rows = vals.selectExpr("*", f"{masks.signature()} AS _sig")
     used = [c for c in columns if c in masks.masks_for]
-    idx = {c: i for i, c in enumerate(columns)}
-
-    # Value counts per (column, value, signature): a partial aggregate.
-    cells = rows.select("_sig", F.explode(F.array(*[
-        F.struct(F.lit(idx[c]).alias("c"), F.col(c).alias("v")) for c in used
-    ])).alias("cell")).select("_sig", "cell.c", "cell.v").where(F.col("v").isNotNull())
-    by_sig = cells.groupBy("c", "v", "_sig").agg(F.count(F.lit(1)).alias("_n"))
-
-    # Counts under every mask the column takes part in, then mid-ranks.
-    col_masks = F.create_map(*[x for c in used for x in (F.lit(idx[c]), F.array(*[F.lit(m) for m in masks.masks_for[c]]))])
-    under = by_sig.select("c", "v", "_sig", "_n", F.explode(col_masks[F.col("c")]).alias("m"))
-    under = under.where("(_sig & m) = m")
-    vc = under.groupBy("m", "c", "v").agg(F.sum("_n").alias("_cnt"))
-    ranked = running_totals(vc, ["m", "c"], "v", ["_cnt"]).select(
-        "m", "c", "v", (F.col("_cnt_before") + (F.col("_cnt") + 1) / F.lit(2.0)).alias("rank")
-    )
     all_masks = sorted({m for ms in masks.masks_for.values() for m in ms})
-    tables = ranked.groupBy("c", "v").agg(
-        *[F.max(F.when(F.col("m") == m, F.col("rank"))).alias(f"r{m}") for m in all_masks]
-    ).persist()
-    sizes = {r["c"]: r["k"] for r in tables.groupBy("c").count().withColumnRenamed("count", "k").collect()}
-
-    # Each column's ranks are joined back to the rows once.
-    wide = rows
-    for c in used:
-        i = idx[c]
-        t = tables.where(F.col("c") == i).select(
-            F.col("v").alias(f"_v{i}"), *[F.col(f"r{m}").alias(f"_r{i}_{m}") for m in masks.masks_for[c]]
-        )
-        if sizes.get(i, 0) <= BROADCAST_RANK_ROWS:
-            t = F.broadcast(t)
-        wide = wide.join(t, F.col(c) == F.col(f"_v{i}"), "left").drop(f"_v{i}")
-    return _correlate(wide, masks, columns, lambda c, m: f"_r{idx[c]}_{m}")
+    rows = vals.selectExpr("*", f"{masks.signature()} AS _sig")
+    cell = F.explode(F.array(*[F.struct(F.lit(i).alias("c"), F.col(quoted(c)).alias("v")) for i, c in enumerate(used)])).alias("cell")
+
+    # Counts per (column, value) under every mask the column takes part in, then mid-ranks.
+    by_sig = rows.select("_sig", cell).select("_sig", "cell.*").where("v is not null").groupBy("c", "v", "_sig").agg(F.count("*").alias("_n"))
+    col_masks = F.create_map(*[x for i, c in enumerate(used) for x in (F.lit(i), F.array(*[F.lit(m) for m in masks.masks_for[c]]))])
+    under = by_sig.select("c", "v", "_sig", "_n", F.explode(col_masks[F.col("c")]).alias("m")).where("(_sig & m) = m")
+    ranked = running_totals(under.groupBy("m", "c", "v").agg(F.sum("_n").alias("_cnt")), ["m", "c"], "v", ["_cnt"])
+    rank = F.col("_cnt_before") + (F.col("_cnt") + 1) / F.lit(2.0)
+    ranks = ranked.groupBy(F.col("c").alias("_c"), F.col("v").alias("_v")).agg(
+        *[F.max(F.when(F.col("m") == m, rank)).alias(f"r{m}") for m in all_masks], F.max(F.col("_cnt") > F.col("_cnt_total") * COMMON_SHARE).alias("common"))
+    names = [f"r{m}" for m in all_masks]
+    common = ranks.where("common").select(F.col("_c").alias("c"), F.col("_v").alias("v"), F.struct(*names).alias("of_common"))
+
+    # One join for the cells of all columns.  Cells of common values have their ranks already and are spread over all tasks.
+    numbered = rows.withColumn("line", F.monotonically_increasing_id())
+    cells = numbered.select("line", "_sig", cell).select("line", "_sig", "cell.*").where("v is not null")
+    cells = cells.join(F.broadcast(common), ["c", "v"], "left")
+    done = F.col("of_common").isNotNull()
+    cells = cells.withColumns({"at_c": F.when(done, -1 - F.col("line")).otherwise(F.col("c")), "at_v": F.when(done, 0.0).otherwise(F.col("v"))})
+    cells = cells.join(ranks.where("not common"), (F.col("at_c") == F.col("_c")) & (F.col("at_v") == F.col("_v")), "left")
+    inside = {m: F.col("_sig").bitwiseAND(F.lit(m)) == m for m in all_masks}
+    groups = {m: {c: f"{i}_{m}" for i, c in enumerate(used) if m in masks.masks_for[c]} for m in all_masks}
+    wide = cells.groupBy("line").agg(*[
+        F.max(F.when((F.col("c") == used.index(c)) & inside[m], F.coalesce(F.col(f"of_common.r{m}"), F.col(f"r{m}")))).alias(name) for m, by in groups.items() for c, name in by.items()])
+    return _correlate(wide, pairs, columns, groups, masks.of)
 
 
 def target_pairs(columns: Sequence[str], target: str) -> list[tuple[str, str]]:

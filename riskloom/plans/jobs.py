@@ -282,6 +282,7 @@ def predict_and_export(spark: SparkSession, tables_dir: str, out_dir: str | None
         preds = s.select(F.lit(name).alias("dataset"), "id", y.alias("y_true"), F.col("prob").alias("y_prob"),
                          F.when(F.col("prob") >= F.lit(threshold), 1).otherwise(0).alias("y_pred"))
         written[name] = _write(preds, f"{out}/predictions_{name}")
+        written[name].write.mode("overwrite").option("header", True).csv(f"{out}/predictions_{name}_csv")
     metric_rows = []
     for name, preds in written.items():
         lab = preds.where(F.col("y_true") >= 0).select(F.col("y_true").alias("label"), F.col("y_prob").alias("p"))
@@ -356,5 +357,5 @@ def append_inference_log(spark: SparkSession, tables_dir: str, log_dir: str | No
     log = _out(spark, log_dir, "inference-log")
     model = _model(spark, tables_dir)
     uploads = read_table(spark, tables_dir, "score_uploads")
-    scored = scoring.serve_scores(uploads, model, keep_inputs=True)
+    scored = _write(scoring.serve_scores(uploads, model, keep_inputs=True), scratch_path(spark, "scored-uploads"))
     return append_log(scored, model.feature_order, log).drop("date")
