@@ -125,7 +125,7 @@ def _having(rows: DataFrame, keys: DataFrame, name: str) -> DataFrame:
 def near_repeats(lines: DataFrame, edits: int = EDITS) -> DataFrame:
     """Of ``lines`` (``line, body``; ``line`` is the hash of ``body``), the ids that lie within ``edits`` of a smaller id."""
     length = F.char_length("body")
-    offered = lines.select("line", F.explode(segment_keys(F.col("body"), length, edits)).alias("key"))
+    offered = materialize(lines.select("line", F.explode(segment_keys(F.col("body"), length, edits)).alias("key")), "segment-keys")
     shared = materialize(offered.groupBy("key").agg(F.min("line").alias("a"), F.max("line").alias("b")).where("a < b").select("key"), "segments")
     members = materialize(_having(offered, shared, "key").distinct(), "segment-members")
     ids = materialize(members.select("line").distinct(), "segment-lines")
@@ -169,7 +169,9 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, min_chars: int =
     place = F.struct("doc_id", "doc", "at")
     counted = lines.groupBy("line").agg(F.min(place).alias("first"), F.max(place).alias("last"))
     repeated = materialize(counted.where("first != last").select("line", "first"), "repeated-lines")
-    near = materialize(near_repeats(lines.select("line", "body"), edits), "near-repeats")
+    # Every wording is compared once, where it stands first.
+    once = lines.join(F.broadcast(repeated) if repeated.count() <= BROADCAST_KEYS // 4 else repeated, "line", "left").where(F.col("first").isNull() | (place == F.col("first")))
+    near = materialize(near_repeats(once.select("line", "body"), edits), "near-repeats")
     marked = repeated.join(near.withColumn("near", F.lit(True)), "line", "full").select("line", "first", "near")
     marked = materialize(marked, "marked-lines")
     marked = F.broadcast(marked) if marked.count() <= BROADCAST_KEYS // 4 else marked
