@@ -93,11 +93,14 @@ def train_machine(rows: list[tuple[int, np.ndarray]], least_rows: int = 5, least
     return ToxicityModel(bias, known, weights(z, n), v)
 
 
-def fit_toxicity(spark: SparkSession, labelled: DataFrame, rows_per_class: int = 8000, seed: int = 23) -> ToxicityModel | None:
-    """Learn from ``labelled`` (``doc_id, text, toxic``) in one task, whose size the bound keeps constant."""
+def fit_toxicity(spark: SparkSession, docs: DataFrame, labels: DataFrame, rows_per_class: int = 8000, seed: int = 23) -> ToxicityModel | None:
+    """Learn from ``docs`` (``doc_id, text``) and ``labels`` (``doc_id, toxic``) in one task, whose size the bound keeps constant.
+
+    The sample is drawn from the labels alone, so texts outside it are never moved.
+    """
     ship_package(spark)
-    labelled = labelled.where("toxic in (0, 1)")
-    sizes = {r["toxic"]: r["n"] for r in labelled.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
+    labels = labels.where("toxic in (0, 1)").select("doc_id", "toxic")
+    sizes = {r["toxic"]: r["n"] for r in labels.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     if not sizes:
         return None
     quota = F.create_map(*[F.lit(x) for k in sizes for x in (k, rows_per_class / sizes[k])])
@@ -109,13 +112,18 @@ def fit_toxicity(spark: SparkSession, labelled: DataFrame, rows_per_class: int =
 
     def train(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = [r for b in batches for r in zip(b["chance"], b["toxic"], b["terms"])]
+        if not rows:
+            return
         m = train_machine([(int(y), np.asarray(t)) for _, y, t in sorted(rows, key=lambda r: r[:2])])
         yield pd.DataFrame({"bucket": np.append(m.buckets, -1), "weight": np.append(m.weights, m.bias),
                             "vector": [*m.vectors, np.zeros(FACTORS)]})
 
-    sample = (labelled.withColumn("chance", uniform("doc_id", F.lit(seed))).where(F.col("chance") < F.element_at(quota, F.col("toxic")))
-              .select("chance", "toxic", "text").mapInPandas(found, "chance double, toxic int, terms array<int>"))
+    # At most about ``rows_per_class`` ids of each label.
+    drawn = F.broadcast(labels.withColumn("chance", uniform("doc_id", F.lit(seed))).where(F.col("chance") < F.element_at(quota, F.col("toxic"))))
+    sample = docs.join(drawn, "doc_id").select("chance", "toxic", "text").mapInPandas(found, "chance double, toxic int, terms array<int>")
     model = sample.repartition(1).mapInPandas(train, "bucket int, weight double, vector array<double>").toPandas().sort_values("bucket")
+    if model.empty:
+        return None
     return ToxicityModel(model["weight"].iloc[0], model["bucket"].to_numpy()[1:], model["weight"].to_numpy()[1:],
                          np.stack(model["vector"])[1:].reshape(-1, FACTORS))
 
@@ -138,7 +146,7 @@ def toxicity_score(spark: SparkSession, docs: DataFrame, model: ToxicityModel |
 def document_toxicity(spark: SparkSession, tables: str, threshold: float = 0.7) -> DataFrame:
     """Toxicity of every row of ``documents``, learned from the labels of two thirds of them."""
     docs = spark.read.parquet(f"{tables}/documents.parquet")
-    labels = spark.read.parquet(f"{tables}/labels.parquet").select("doc_id", "toxic")
-    model = fit_toxicity(spark, docs.select("doc_id", "text").where(~held_out(3, 1)).join(labels, "doc_id"))
+    labels = spark.read.parquet(f"{tables}/labels.parquet")
+    model = fit_toxicity(spark, docs, labels.where(~held_out(3, 1)))
     scored = docs.select("doc_id", held_out(3, 1).alias("held_out"), toxicity_score(spark, docs, model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
