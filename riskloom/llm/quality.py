@@ -3,10 +3,11 @@
 The model is an interpolated modified Kneser-Ney model of runs of up to five
 characters.  Spark counts the runs of all trusted texts, derives continuation
 counts, discounts and back-off weights by grouping, and joins each order to the
-next shorter one.  The finished table is cut into shards by the character before
+next shorter one.  The finished table is cut into shards by the two characters before
 the predicted one, which a run, its shorter forms and its contexts have in
-common.  Every shard scores all documents, and the shares are summed, so no task
-holds more than one shard.
+common; runs too short to have them are few and part of every shard.  One shard
+after the other scores all documents, and the shares are summed, so neither a
+task holds more than one shard, and the Spark driver less.
 
 Per language, a document is kept if its perplexity is at most a high quantile of
 trusted texts that the model did not learn from.  Defined results: empty and null
@@ -22,6 +23,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +31,9 @@ from riskloom.llm.tables import materialize, mix64
 from riskloom.session import ship_package
 
 ORDER = 5
+#: Runs that a task holds at once, and runs that pass through the Spark driver at once.
 SHARD_GRAMS = 4_000_000
+PART_GRAMS = 400_000
 #: Characters that are counted or scored at once.
 PIECE = 1 << 17
 START = "\x02"
@@ -122,16 +126,20 @@ def train_model(trusted: DataFrame) -> DataFrame:
     return materialize(out.groupBy("gram").agg(F.max("log_p").alias("log_p"), F.max("log_backoff").alias("log_backoff")), "language-model")
 
 
+def _shard_of(first, second, shards: int):
+    """The shard of two character codes, alike for Spark columns and NumPy arrays."""
+    return (first * 31 + second) * 40503 % 65521 % shards
+
+
 class HashTable:
-    """Values by 64-bit hash: sorted keys, and where the keys of each range of hashes begin."""
+    """Values by 64-bit hash: rising keys, and where the keys of each range of hashes begin."""
 
     def __init__(self, keys: np.ndarray, values: np.ndarray):
-        order = np.argsort(keys)
-        self.keys = np.append(keys[order], np.uint64(2**64 - 1))
-        self.values = np.append(values[order], 0).astype(np.float32)
         bits = len(keys).bit_length() + 1
         self.shift = np.uint64(64 - bits)
-        self.first = np.searchsorted(self.keys, np.arange(1 << bits, dtype=np.uint64) << self.shift).astype(np.int32)
+        self.keys = np.append(keys, np.uint64(2**64 - 1))
+        self.values = np.append(values, 0).astype(np.float32)
+        self.first = np.append(0, np.cumsum(np.bincount((keys >> self.shift).astype(np.int64), minlength=1 << bits))[:-1]).astype(np.int32)
 
     def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         at = self.first[keys >> self.shift]
@@ -143,7 +151,7 @@ class HashTable:
 
 
 class Shard:
-    """The runs whose predicted character follows one of the shard's characters."""
+    """The runs whose predicted character follows one of the shard's pairs of characters."""
 
     def __init__(self, number: int, shards: int, grams: HashTable, contexts: HashTable):
         self.number, self.shards, self.grams, self.contexts = number, shards, grams, contexts
@@ -154,7 +162,7 @@ class Shard:
         codes, text = characters.codes, characters.text
         for last in characters.pieces():
             if self.shards > 1:
-                last = last[mix64(codes[last - 1]) % np.uint64(self.shards) == self.number]
+                last = last[_shard_of(codes[last - 2].astype(np.int64), codes[last - 1].astype(np.int64), self.shards) == self.number]
             for order in range(ORDER, 0, -1):
                 run = characters.runs(last, order)
                 found, value = self.grams.find(gram_hashes(run))
@@ -181,22 +189,43 @@ def _groups(texts: pd.Series) -> Iterator[list[int]]:
         yield group
 
 
-def _table(grams: DataFrame) -> HashTable:
-    rows = grams.mapInPandas(_hash_grams, "key long, value float").toPandas()
-    return HashTable(rows["key"].to_numpy(np.int64).view(np.uint64), rows["value"].to_numpy(np.float32))
+def _sent_in_parts(grams: DataFrame, size: int) -> list[Broadcast]:
+    """``gram, value`` as broadcast arrays of hashes and values, in rising order of the hashes.
 
+    The parts pass through the Spark driver one after the other.
+    """
+    hashed = materialize(grams.mapInPandas(_hash_grams, "key long, value float"), "hashed-runs")
+    parts = -(-size // PART_GRAMS)
+    number = F.floor(F.shiftrightunsigned("key", 33) * parts / 2.0**31)
+    sent = []
+    for part in range(parts):
+        rows = hashed.where(number == part).toPandas()
+        keys = rows["key"].to_numpy(np.int64).view(np.uint64)
+        order = np.argsort(keys)
+        sent.append(grams.sparkSession.sparkContext.broadcast((keys[order], rows["value"].to_numpy(np.float32)[order])))
+    return sent
 
-def _scores(docs: DataFrame, shard: Shard, unseen: float) -> DataFrame:
-    sent = docs.sparkSession.sparkContext.broadcast(shard)
 
-    @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        out = np.full(len(texts), np.nan)
-        for group in _groups(texts):
-            out[group] = sent.value.score([texts.iloc[i] for i in group], unseen)
-        return pd.Series(out)
+def _received(sent: list[Broadcast]) -> HashTable:
+    return HashTable(*(np.concatenate(column) for column in zip(*(part.value for part in sent))))
+
 
-    return docs.select("row", "doc_id", "lang", "trusted", F.length(F.trim(F.regexp_replace("text", r"\s+", " "))).alias("chars"), score("text").alias("log_p"))
+def _scores(docs: DataFrame, shard: int, shards: int, grams: list[Broadcast], contexts: list[Broadcast], unseen: float) -> DataFrame:
+    @F.pandas_udf("double")
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        model = None
+        for texts in batches:
+            model = model or Shard(shard, shards, _received(grams), _received(contexts))
+            out = np.full(len(texts), np.nan)
+            for group in _groups(texts):
+                out[group] = model.score([texts.iloc[i] for i in group], unseen)
+            yield pd.Series(out)
+
+    own = docs.select("row", "doc_id", "lang", "trusted", F.length(F.trim(F.regexp_replace("text", r"\s+", " "))).alias("chars"), score("text").alias("log_p"))
+    own = materialize(own, "log-probabilities")
+    for part in grams + contexts:
+        part.destroy()
+    return own
 
 
 def score_quality(spark: SparkSession, docs: DataFrame, trusted: DataFrame, quantile: float = 0.99, shard_grams: int = SHARD_GRAMS) -> DataFrame:
@@ -213,15 +242,13 @@ def score_quality(spark: SparkSession, docs: DataFrame, trusted: DataFrame, quan
     shards = -(-size // shard_grams)
     letters = model.where("length(gram) = 1 and log_p is not null").count()
     free = model.where("gram = ''").select("log_backoff").first()[0]
-    number = F.udf(lambda c: int(mix64(np.array([ord(c)], np.uint64))[0] % shards) if c else 0, "int") if shards > 1 else None
+    code = lambda back: F.ascii(F.substring("gram", back, 1)).cast("long")
     parts = None
     for shard in range(shards):
-        grams = model.where("log_p is not null").select("gram", F.col("log_p").alias("value"))
-        contexts = model.where("log_backoff is not null and gram != ''").select("gram", F.col("log_backoff").alias("value"))
-        if shards > 1:
-            grams = grams.where((F.length("gram") == 1) | (number(F.substring("gram", -2, 1)) == shard))
-            contexts = contexts.where(number(F.substring("gram", -1, 1)) == shard)
-        part = _scores(marked, Shard(shard, shards, _table(grams), _table(contexts)), float(free - np.log(letters + 1)))
+        mine = lambda last: _shard_of(code(last - 1), code(last), shards) == shard
+        grams = model.where("log_p is not null").where((F.length("gram") < 3) | mine(-2)).select("gram", F.col("log_p").alias("value"))
+        contexts = model.where("log_backoff is not null and gram != ''").where((F.length("gram") < 2) | mine(-1)).select("gram", F.col("log_backoff").alias("value"))
+        part = _scores(marked, shard, shards, _sent_in_parts(grams, size), _sent_in_parts(contexts, size), float(free - np.log(letters + 1)))
         parts = part if parts is None else parts.union(part)
     if shards > 1:  # a repeated row adds its share once per copy, so the mean over copies is taken by counting them
         parts = parts.groupBy("row", "doc_id", "lang", "trusted", "chars").agg((F.sum("log_p") / (F.count("*") / shards)).alias("log_p"), (F.count("*") / shards).cast("int").alias("copies"))
