@@ -37,7 +37,7 @@ PIECE = 100_000
 def ngram_counts(text: str | None) -> np.ndarray:
     """How often each n-gram bucket occurs in the whole text."""
     letters = " ".join(LETTERS.findall(text.lower())) if text else ""
-    if not letters:
+    if not any(map(str.isalpha, letters)):  # signs such as ½ or Ⅷ alone are no words
         return np.zeros(BUCKETS, np.int64)
     counts = 0
     codes = np.frombuffer(f" {letters} ".encode("utf-32-le", "surrogatepass"), "<u4")

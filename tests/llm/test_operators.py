@@ -54,7 +54,7 @@ def test_repeated_and_nearly_repeated_lines_go_once(spark):
 def test_near_repeats_of_a_common_template_are_all_found(spark):
     rng = random.Random(5)  # log lines made up for the test
     bodies = sorted({f"Backup finished on 2024-0{rng.randint(1, 9)}-1{rng.randint(0, 9)} at 1{rng.randint(0, 9)}:{rng.randint(10, 59)} without errors" for _ in range(250)})
-    table = spark.createDataFrame([(b,) for b in bodies], "body string").select(F.xxhash64("body").alias("line"), "body").localCheckpoint()
+    table = spark.createDataFrame([(b,) for b in bodies], "body string").select(F.xxhash64("body").alias("line"), "body")
     a, b = table.select(F.col("line").alias("low"), F.col("body").alias("a")), table.withColumnRenamed("body", "b")
     want = a.join(b, F.col("low") < F.col("line")).where(lines.within_edits(F.col("a"), F.col("b"), 2)).select("line").distinct()
     found = {r.line for r in lines.near_repeats(table).collect()}
@@ -236,7 +236,7 @@ def test_language_is_recognised_on_texts_not_learned_from(spark):
     docs = spark.createDataFrame(rows, DOCS)
     model = language.fit_languages(spark, docs.where("doc_id < 200"))
     assert np.mean([model.predict(r[1])[0] == r[2] for r in rows[200:]]) > 0.95
-    assert model.predict(None) == model.predict("12 !") == (language.UNKNOWN, 0.0)
+    assert model.predict(None) == model.predict("12 !") == model.predict("½ ² ① Ⅷ") == (language.UNKNOWN, 0.0)
 
 
 def test_factorization_machine_learns_a_pair():
