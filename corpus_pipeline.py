@@ -16,10 +16,15 @@ LEAST_LANGUAGE_SCORE = 0.5
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose text is surely in one of the languages that the table's ``lang`` column names."""
+    """Documents whose text is surely in one of the languages that the table's ``lang`` column names.
+
+    Null and wordless texts go.  Where no document names a language, all stay.
+    """
     model = language.fit_languages(spark, docs.select("doc_id", "text", "lang"))
-    found = docs.withColumn("_found", language.predict_languages(spark, docs, model))
-    return found.where((F.col("_found.lang_pred") != language.UNKNOWN) & (F.col("_found.score") >= LEAST_LANGUAGE_SCORE)).drop("_found")
+    if not model.languages:
+        return docs
+    found = language.predict_languages(spark, docs, model)
+    return docs.where((found["lang_pred"] != language.UNKNOWN) & (found["score"] >= LEAST_LANGUAGE_SCORE))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,9 +40,9 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
+    """Documents that hold no benchmark item; null texts hold none."""
     items = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    return docs.withColumn("_items", benchmarks.benchmark_matches(spark, docs, items)).where(F.size("_items") == 0).drop("_items")
+    return docs.where(F.size(benchmarks.benchmark_matches(spark, docs, items)) == 0)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
