@@ -115,6 +115,20 @@ def exact_quantiles(
     )
 
 
+def cut_points(counts: DataFrame, group: str, value: str, weight: str, parts: int) -> dict[str, list[float]]:
+    """Per group, the distinct values at which the running weight reaches ``k / parts`` of the total, ``k = 1..parts - 1``.
+
+    ``counts`` holds one row per group and value; the comparison is in whole numbers.
+    """
+    ranked = running_totals(counts.where(F.col(value).isNotNull()), [group], value, [weight])
+    before, total = F.col(f"{weight}_before"), F.col(f"{weight}_total")
+    reached = F.exists(F.sequence(F.lit(1), F.lit(parts - 1)), lambda k: (before * parts < k * total) & ((before + F.col(weight)) * parts >= k * total))
+    cuts: dict[str, list[float]] = {}
+    for r in ranked.where(reached).select(group, value).collect():
+        cuts.setdefault(r[0], []).append(r[1])
+    return {g: sorted(values) for g, values in cuts.items()}
+
+
 def unpivot_values(df: DataFrame, columns: Sequence[str], name: str = "column", value: str = "value", cast: str = "double") -> DataFrame:
     """Long form ``(name, value)`` of the given columns, one row per cell."""
     return df.select(

@@ -17,7 +17,7 @@ from riskloom.functions import preset
 from riskloom.functions.columns import cap, clean_col, clip, log1p_pos, missing, safe_ratio
 from riskloom.functions.columns import standardize as standardize_col
 from riskloom.functions.keyed import keyed_choice, keyed_hash
-from riskloom.functions.ordered import exact_quantiles, unpivot_values
+from riskloom.functions.ordered import exact_quantiles, running_totals, unpivot_values
 from riskloom.sources.tables import MissingColumnError
 
 
@@ -293,6 +293,23 @@ def _settle_tie(edge: DataFrame, columns: list[str], label: str, take: Column) -
     return number_copies(distinct).withColumn("split", F.when(in_val, F.lit("validation")).otherwise(F.lit("train")))
 
 
+def deal_folds(df: DataFrame, folds: int, label: str = preset.LABEL, key: str = preset.ID, seed: int = preset.SPLIT_SEED) -> DataFrame:
+    """Deal the rows into ``folds`` numbered from 0; adds ``fold``.
+
+    Rows that share ``key`` share a fold.  Keys with a positive row, and the other
+    keys, are dealt out in turn in the order of a seeded hash, so each fold gets
+    the same number of both, give or take one.
+    """
+    drawn = keyed_hash(seed, "fold", F.col(key))
+    keys = df.groupBy(key).agg(F.max((F.col(label) == 1).cast("int")).alias("_positive")).withColumn("_draw", drawn)
+    # One row per draw: the hash tells all whole numbers apart, and other keys that share one are numbered by value.
+    before = running_totals(keys.groupBy("_positive", "_draw").agg(F.count("*").alias("_keys")), ["_positive"], "_draw", ["_keys"])
+    tied = Window.partitionBy("_positive", "_draw").orderBy(key)
+    place = keys.withColumn("_tie", F.row_number().over(tied) - 1).join(before, ["_positive", "_draw"]).select(
+        F.col(key).alias("_key"), F.pmod(F.col("_keys_before") + F.col("_tie"), F.lit(folds)).cast("int").alias("fold"))
+    return df.join(place, F.col(key).eqNullSafe(F.col("_key"))).select(*df.columns, "fold")
+
+
 def split_class_sizes(split: DataFrame, label: str = preset.LABEL) -> DataFrame:
     """Row counts per ``(split, label)`` of a split table."""
     return split.groupBy("split", label).agg(F.count(F.lit(1)).alias("rows"))
@@ -418,6 +435,6 @@ def null_mask_counts(df: DataFrame, columns: Sequence[str]) -> dict[str, int]:
 __all__ = [
     "select_features", "select_numeric", "labelled_rows", "cap_values", "fit_medians", "approx_fit_medians",
     "medians_dict", "impute", "random_category", "encode_binary", "upload_sex_num", "split_quotas",
-    "stratified_split", "split_class_sizes", "fit_winsor", "fit_scaler", "class_weight", "state_rows",
+    "stratified_split", "deal_folds", "split_class_sizes", "fit_winsor", "fit_scaler", "class_weight", "state_rows",
     "winsorize", "log_transform", "standardize", "fitted_columns", "fitted_transform", "null_mask_counts", "safe_ratio",
 ]

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions import preset
-from riskloom.operators import correlation, evaluate, prepare, profile, scoring
+from riskloom.operators import calibration, correlation, evaluate, prepare, profile, scoring
 from riskloom.session import scratch_path
 from riskloom.sources.tables import read_table, table_path
 
@@ -140,16 +140,21 @@ def shard_count(spark: SparkSession, rows: int) -> int:
 
 
 def prepared_v2(spark: SparkSession, tables_dir: str, out: str) -> tuple[DataFrame, list[dict]]:
-    """Clean, split and fit the v2 transform; returns the written prepared splits and the state.
+    """Clean, split and fit the v2 transform on the training file; returns the written prepared splits and the state."""
+    train = _applicants(spark, tables_dir)
+    base = prepare.random_category(train, preset.SEX_SEED_TRAIN)
+    base = base.withColumn("sex_num", prepare.encode_binary(F.col("sex"))).drop("sex")
+    return prepare_splits(base, prepare.medians_dict(prepare.fit_medians(train)), out)
+
+
+def prepare_splits(base: DataFrame, medians: dict, out: str) -> tuple[DataFrame, list[dict]]:
+    """Split raw rows that have ``sex_num``, fit the v2 transform on the training part and apply it to both.
 
     The prepared table is dealt out evenly into training shards, so repeated
     lines or a hot id never pile into one shard, and every epoch reads the
     same partitions.
     """
-    train = _applicants(spark, tables_dir)
-    medians = prepare.medians_dict(prepare.fit_medians(train))
-    base = prepare.random_category(train, preset.SEX_SEED_TRAIN)
-    base = base.withColumn("sex_num", prepare.encode_binary(F.col("sex"))).drop("sex")
+    spark = base.sparkSession
     # Drawn from the raw values, as every other job does.
     split = prepare.impute(prepare.cap_values(prepare.stratified_split(base)), medians).select("split", "id", "label", *preset.MODEL_FEATURES)
     split = _write(split, f"{out}/split")
@@ -359,3 +364,32 @@ def append_inference_log(spark: SparkSession, tables_dir: str, log_dir: str | No
     uploads = read_table(spark, tables_dir, "score_uploads")
     scored = _write(scoring.serve_scores(uploads, model, keep_inputs=True), scratch_path(spark, "scored-uploads"))
     return append_log(scored, model.feature_order, log).drop("date")
+
+
+def correct_logged_decisions(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Score the inference log again with the transform that training used, and decide by the production threshold.
+
+    The serving path only standardizes.  Returns every log row as it is plus
+    ``new_prob`` and ``new_prediction``, read back from a table of its own.
+    Missing values were logged as 0 and stay 0.
+    """
+    model = _model(spark, tables_dir)
+    log = read_table(spark, tables_dir, "inference_log")
+    # The last bits of a matrix product depend on a row's place in its batch; equal rows must get equal scores.
+    prob = F.round(scoring.sigmoid(scoring.logit_column(spark, model, prepare.fitted_columns(log, model.state))), 12)
+    scored = log.select("*", prob.alias("new_prob"))
+    return _write(scored.withColumn("new_prediction", evaluate.decide(F.col("new_prob"), model.threshold)), f"{_out(spark, out_dir, 'corrected-log')}/inference_log")
+
+
+def calibrate_scores(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Real default rates for the production model's scores of the scoring file.
+
+    Class weighting inflates the scores.  Writes the fitted function
+    (``default_rates``: the rate from each score on) and returns ``id, prob, pd``
+    for every line; ``pd`` is NULL if no line is labelled.
+    """
+    out = _out(spark, out_dir, "calibration")
+    scored = scoring.score_rows(_applicants(spark, tables_dir, "test_applicants"), _model(spark, tables_dir), keep=("label",))
+    scored = _write(scored.select("id", "label", F.round("prob", calibration.SCORE_DECIMALS).alias("prob")), f"{out}/scores")
+    rates = _write(calibration.fit_default_rates(scored), f"{out}/default_rates")
+    return scored.select("id", "prob", calibration.default_rate(rates, F.col("prob")).alias("pd"))

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions import preset
-from riskloom.functions.columns import clean_col, safe_ratio
-from riskloom.functions.ordered import running_totals
+from riskloom.functions.columns import clean_col, finite_or_zero, safe_ratio, standardize
+from riskloom.functions.ordered import cut_points, running_totals
 from riskloom.operators import prepare, scoring
 from riskloom.plans.jobs import _applicants, _model
 from riskloom.sources.tables import read_table
@@ -103,6 +103,32 @@ def compare_registered_models(spark: SparkSession, tables_dir: str) -> DataFrame
         safe_ratio(tp, tp + fn).alias("recall"), safe_ratio(2 * tp, 2 * tp + fp + fn).alias("f1"), F.col("auc").alias("roc_auc"), count("risky"), count("changed"))
 
 
+def sex_disparity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decisions and errors on uploaded rows by the applicant's sex, and how far the model's sex input moves scores.
+
+    Rows are scored as the serving job does.  ``sex_effect`` is the mean change of
+    the probability from female to male with all other inputs as they are.
+    Sex is ``unknown`` where the file names none that can be read.
+    """
+    model = _model(spark, tables_dir)
+    uploads = read_table(spark, tables_dir, "score_uploads")
+    stats = model.stats()
+    inputs = dict(zip(model.feature_order, map(finite_or_zero, scoring.aligned_upload_features(model.feature_order))))
+
+    def prob(**given: float) -> Column:
+        values = {f: F.lit(given[f]) if f in given else c for f, c in inputs.items()}
+        return scoring.sigmoid(scoring.logit_column(spark, model, [standardize(c, *stats[f]) for f, c in values.items()]))
+
+    number, text = F.col("sex_num"), F.col("sex")
+    sex = F.when(F.array_contains("present", "sex_num"), F.when(number == 1, "male").when(number == 0, "female")).when(
+        F.array_contains("present", "sex"), F.when(text.isin("male", "female"), text))
+    scored = uploads.select(F.coalesce(sex, F.lit("unknown")).alias("sex"), "label", prob().alias("prob"), (prob(sex_num=1.0) - prob(sex_num=0.0)).alias("effect"))
+    risky = (F.col("prob") >= F.lit(model.threshold)).cast("int")
+    share = lambda flag, label: F.avg(F.when(F.col("label") == label, flag))
+    return scored.groupBy("sex").agg(F.count("*").alias("rows"), F.avg(risky).alias("risky_share"), F.avg("prob").alias("mean_prob"),
+                                     share(risky, 0).alias("false_alarm_share"), share(1 - risky, 1).alias("missed_share"), F.avg("effect").alias("sex_effect"))
+
+
 # ---------------------------------------------------------------- drift
 
 DRIFT_BINS = 10
@@ -120,14 +146,8 @@ def feature_drift(spark: SparkSession, tables_dir: str, features: Sequence[str]
         return df.select(*keys, F.explode(cells).alias("c")).select(*keys, "c.feature", "c.v")
 
     trained = values(read_table(spark, tables_dir, "applicants")).groupBy("feature", "v").agg(F.count("*").alias("n"))
-    ranked = running_totals(trained, ["feature"], "v", ["n"])
-    # A value is a cut point where the running count reaches a tenth, k * total / 10, in whole numbers.
-    reached = F.exists(F.sequence(F.lit(1), F.lit(DRIFT_BINS - 1)), lambda k: (F.col("n_before") * DRIFT_BINS < k * F.col("n_total")) & (
-        (F.col("n_before") + F.col("n")) * DRIFT_BINS >= k * F.col("n_total")))
-    cuts = {f: [] for f in features}
-    for r in ranked.where(reached).select("feature", "v").collect():
-        cuts[r.feature].append(r.v)
-    limits = F.create_map(*[c for f in features for c in (F.lit(f), F.array(*[F.lit(v) for v in sorted(cuts[f])]).cast("array<double>"))])
+    cuts = cut_points(trained, "feature", "v", "n", DRIFT_BINS)
+    limits = F.create_map(*[c for f in features for c in (F.lit(f), F.array(*[F.lit(v) for v in cuts.get(f, ())]).cast("array<double>"))])
     binned = F.size(F.filter(limits[F.col("feature")], lambda cut: cut < F.col("v"))).alias("bin")
 
     expected = trained.groupBy("feature", binned).agg(F.sum("n").alias("n"))
