@@ -15,7 +15,7 @@ from riskloom.plans import model_reports as reports
 
 
 def table(d: str, name: str):
-    return pq.read_table(os.path.join(d, f"{name}.parquet")).to_pylist()
+    return pq.read_table(os.path.join(d, f"{name}.parquet"), partitioning=None).to_pylist()
 
 
 def registered(d: str, run_id: str):

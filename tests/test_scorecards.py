@@ -122,8 +122,14 @@ def test_corrected_decisions_need_a_model(spark, sf0001, tmp_path):
 
 
 @pytest.mark.parametrize("which", ["sf0001", "odd"])
-def test_differences_by_sex(spark, request, which):
-    d = request.getfixturevalue(which)
+def test_differences_by_sex(spark, request, which, tmp_path):
+    for name in ("score_uploads", "model_registry", "model_state", "model_weights"):
+        stored = spark.read.parquet(f"{request.getfixturevalue(which)}/{name}.parquet")
+        if name == "model_weights":
+            # Made-up weights: the stored model gives both sexes the same score.
+            stored = stored.withColumn("values", F.transform("values", lambda v, i: (F.sin(i * i + 1) / 4).cast("float")))
+        stored.write.parquet(f"{tmp_path}/{name}.parquet")
+    d = str(tmp_path)
     rows, reg = table(d, "score_uploads"), prod(d)
     state, layers = registered(d, reg["run_id"])
 
@@ -149,7 +155,7 @@ def test_differences_by_sex(spark, request, which):
     risky = own >= reg["threshold"]
     mean = lambda v, at: float(v[at].mean()) if at.any() else None
     got = {r.sex: tuple(r)[1:] for r in reports.sex_disparity_report(spark, d).collect()}
-    assert set(got) == set(groups)
+    assert set(got) == set(groups) and np.abs(effect).max() > 1e-4
     for s, values in got.items():
         at = groups == s
         want = (int(at.sum()), mean(risky, at), mean(own, at), mean(risky, at & (label == 0)), mean(~risky, at & (label == 1)), mean(effect, at))
