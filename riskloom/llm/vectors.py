@@ -1,18 +1,20 @@
 """Near-duplicate embeddings by product quantisation with exact verification.
 
 Unit vectors are filed in coarse inverted lists (k-means) and their residuals
-are coded per subspace.  A query vector visits every list that can hold a
-vector within the search radius: its distance to the plane between the two
-centroids must not exceed the radius.  In a list, table lookups give the distance
-from the query to each coded vector; as each code's own error is stored, the
-triangle inequality rules a vector out only if it is certainly too far.  What
-is left is compared by exact cosine.  So the index is approximate where it
-saves work, and the links are exact.
+are coded per subspace.  Lists are cut into tiles of bounded size.  A tile meets
+every tile whose list can hold a vector within the search radius of one of its
+own: the distance to the plane between the two centroids must not exceed the
+radius.  There the distance from each vector to each coded one is compared with the
+radius; as each code's own error is stored, the triangle inequality rules a vector
+out only if it is certainly too far.  What is left is compared by exact cosine.  So
+the index is approximate where it saves work, and the links are exact.
 
 Centroids and codewords are fitted on at most about ``sample_rows`` vectors; all
 vectors are indexed.  Equal vectors are compared once and counted as often as
-they occur.  Lists are cut into tiles of bounded size, and a pair of tiles
-reports link counts and a spanning forest, never all its pairs.
+they occur.  Two tiles meet once and report link counts and a spanning forest, never
+all their pairs.  A vector travels once per tile that its own tile meets, so tiles are
+as large as a task can hold: what is shuffled is the input times the number of tiles
+of one label.
 
 Defined results: vectors link only within one non-null label; a vector that is
 null, empty, zero or holds a null or non-finite number links with nothing, and
@@ -35,9 +37,11 @@ from riskloom.session import ship_package
 
 SUBSPACES = 8
 CODEWORDS = 64
-TILE_ROWS = 512
-LIST_ROWS = 4096
+#: Size of the vectors in a tile; a list has about as many vectors of a label as a tile.
+TILE_BYTES = 1 << 22
 MOST_LISTS = 1024
+#: Pairs of vectors whose distances a task holds at once.
+BLOCK_PAIRS = 1 << 22
 
 
 def nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -77,24 +81,67 @@ class VectorIndex:
         decoded = np.concatenate([w[codes[:, i]] for i, w in enumerate(self.words)], 1)
         return codes, np.sqrt(((rest - decoded) ** 2).sum(1))
 
-    def visits(self, units: np.ndarray, own: np.ndarray, radius: float) -> np.ndarray:
-        """For each vector and list, whether the list can hold a vector within the radius."""
-        away = ((units[:, None] - self.lists[None]) ** 2).sum(2) if len(self.lists) < 64 else (
-            1 + (self.lists ** 2).sum(1) - 2 * units @ self.lists.T)
-        apart = np.sqrt(np.maximum(((self.lists[own][:, None] - self.lists[None]) ** 2).sum(2), 0))
-        return away - away[np.arange(len(own)), own][:, None] <= 2 * apart * radius + 1e-9
+    def visits(self, units: np.ndarray, own: int, radius: float) -> np.ndarray:
+        """Lists that can hold a vector within the radius of one of ``units``, which are all in the list ``own``."""
+        away = (self.lists ** 2).sum(1) - 2 * units @ self.lists.T
+        apart = np.sqrt(((self.lists - self.lists[own]) ** 2).sum(1))
+        return np.flatnonzero((away - away[:, [own]]).min(0) <= 2 * apart * radius + 1e-9)
 
-    def lookup(self, units: np.ndarray, at: int, codes: np.ndarray) -> np.ndarray:
-        """Distances from vectors to the coded vectors of one list, by table lookup."""
-        rest, total = units - self.lists[at], 0
-        for i, (p, w) in enumerate(zip(self.parts, self.words)):
-            table = ((rest[:, p][:, None] - w[None]) ** 2).sum(2)
-            total = total + table[:, codes[:, i]]
-        return np.sqrt(total)
+    def decode(self, at: int, codes: np.ndarray) -> np.ndarray:
+        return self.lists[at] + np.concatenate([w[codes[:, i]] for i, w in enumerate(self.words)], 1)
+
+
+@dataclass
+class Tile:
+    """Vectors of one list with their codes, keys and numbers of copies."""
+
+    units: np.ndarray
+    keys: np.ndarray
+    copies: np.ndarray
+
+    @classmethod
+    def read(cls, vectors: bytes, keys: bytes, copies: bytes, width: int) -> Tile:
+        return cls(unit_rows(np.frombuffer(vectors, np.float32).reshape(-1, width)), np.frombuffer(keys, np.int64), np.frombuffer(copies, np.int64))
+
+
+def tile_links(q: Tile, p: Tile, decoded: np.ndarray, errors: np.ndarray, radius: float, cosine: float, same: bool) -> pd.DataFrame:
+    """Link counts of the vectors of two tiles (or of one with itself) and a spanning forest of their links.
+
+    ``decoded`` and ``errors`` are the coded vectors of ``p`` and how far each is from the true one.
+    """
+    # |q - d| <= radius + error, written as a bound on the product q d; single precision is off by far less than the margin.
+    least = ((1 + (decoded ** 2).sum(1) - (radius + errors + 1e-4) ** 2) / 2 - 1e-5).astype(np.float32)
+    coded, asking = np.ascontiguousarray(decoded.T, np.float32), q.units.astype(np.float32)
+    q_counts, p_counts = np.zeros(len(q.keys), np.int64), np.zeros(len(p.keys), np.int64)
+    shift = 0 if same else len(q.keys)
+    nodes, forest = shift + len(p.keys), [(np.zeros(0, np.int64),) * 2]
+    step = max(1, BLOCK_PAIRS // len(p.keys))
+    for low in range(0, len(q.keys), step):
+        near = asking[low:low + step] @ coded >= least
+        rows, columns = low + np.flatnonzero(near.any(1)), np.flatnonzero(near.any(0))
+        if not len(rows):
+            continue
+        i, j = np.nonzero((q.units[rows] @ p.units[columns].T >= cosine) & near[rows - low][:, columns])
+        i, j = rows[i], columns[j]
+        if same:
+            i, j = i[i != j], j[i != j]
+        q_counts += np.bincount(i, p.copies[j], len(q.keys)).astype(np.int64)
+        if not same:
+            p_counts += np.bincount(j, q.copies[i], len(p.keys)).astype(np.int64)
+        forest.append(_forest(i, j + shift, nodes))
+    a, b = _forest(*(np.concatenate(side) for side in zip(*forest)), nodes)
+    keys = q.keys if same else np.append(q.keys, p.keys)
+    counts = q_counts if same else np.append(q_counts, p_counts)
+    linked = np.flatnonzero(counts)
+    return pd.DataFrame({"a": np.append(keys[linked], keys[a]), "b": np.append(keys[linked], keys[b]), "n": np.append(counts[linked], np.zeros(len(a), np.int64))})
+
+
+def _forest(a: np.ndarray, b: np.ndarray, nodes: int) -> tuple[np.ndarray, np.ndarray]:
+    return spanning_forest(a, b, nodes) if len(a) else (a, b)
 
 
 def unit_rows(vectors) -> np.ndarray:
-    rows = np.stack([np.asarray(v, np.float64) for v in vectors])
+    rows = np.stack(list(vectors)).astype(np.float64)
     return rows / np.sqrt((rows * rows).sum(1))[:, None]
 
 
@@ -104,7 +151,9 @@ def _links_of_width(spark: SparkSession, distinct: DataFrame, width: int, rows:
     picked = distinct.where(uniform("key", F.lit(7)) < sample_rows / max(rows, 1)).select("key", "embedding").toPandas().sort_values("key")
     if picked.empty:
         picked = distinct.select("key", "embedding").limit(1).toPandas()
-    index = VectorIndex.fit(unit_rows(picked["embedding"]), min(MOST_LISTS, 1 + rows // LIST_ROWS))
+    tile_rows = max(1, TILE_BYTES // (4 * width))
+    largest = distinct.groupBy("label").count().agg(F.max("count")).first()[0]
+    index = VectorIndex.fit(unit_rows(picked["embedding"]), min(MOST_LISTS, 1 + largest // tile_rows))
     sent = spark.sparkContext.broadcast(index)
 
     def file(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -113,45 +162,37 @@ def _links_of_width(spark: SparkSession, distinct: DataFrame, width: int, rows:
                 yield b.assign(list=nearest(unit_rows(b["embedding"]), sent.value.lists))
 
     filed = materialize(distinct.mapInPandas(file, "key long, label int, embedding array<float>, copies long, list int"), "vector-lists")
-    sizes = filed.groupBy("label", "list").agg(F.ceil(F.count("*") / TILE_ROWS).alias("tiles"))
-    tiled = (filed.join(sizes, ["label", "list"])
+    sizes = filed.groupBy("label", "list").agg(F.ceil(F.count("*") / tile_rows).alias("tiles"))
+    tiled = (filed.join(F.broadcast(sizes), ["label", "list"])
              .withColumn("tile", F.pmod(F.xxhash64("key", F.lit(1)), F.col("tiles")).cast("int")))
 
     def pack(b: pd.DataFrame) -> pd.DataFrame:
-        units = unit_rows(b["embedding"])
-        at = np.full(len(b), b["list"].iloc[0])
-        visits = np.flatnonzero(sent.value.visits(units, at, radius).any(0))
-        return pd.DataFrame([(b["label"].iloc[0], at[0], b["tile"].iloc[0], visits, units.tobytes(), b["key"].to_numpy(np.int64).tobytes(),
-                              b["copies"].to_numpy(np.int64).tobytes())], columns=["label", "list", "tile", "visits", "vectors", "keys", "copies"])
+        vectors, at = np.stack(list(b["embedding"])).astype(np.float32), int(b["list"].iloc[0])
+        units = unit_rows(vectors)
+        codes, errors = sent.value.encode(units, np.full(len(b), at))
+        return pd.DataFrame([(b["label"].iloc[0], at, b["tile"].iloc[0], sent.value.visits(units, at, radius), vectors.tobytes(), b["key"].to_numpy(np.int64).tobytes(),
+                              b["copies"].to_numpy(np.int64).tobytes(), codes.astype(np.uint8).tobytes(), errors.tobytes())],
+                            columns=["label", "list", "tile", "visits", "vectors", "keys", "copies", "codes", "errors"])
 
     tiles = materialize(tiled.groupBy("label", "list", "tile").applyInPandas(
-        pack, "label int, list int, tile int, visits array<int>, vectors binary, keys binary, copies binary"), "vector-tiles")
-    asking = tiles.select("label", F.col("list").alias("own"), F.explode("visits").alias("list"), F.col("vectors").alias("q_vectors"), F.col("keys").alias("q_keys"))
+        pack, "label int, list int, tile int, visits array<int>, vectors binary, keys binary, copies binary, codes binary, errors binary"), "vector-tiles")
+    places = tiles.select("label", "list", "tile")
+    asked = tiles.select("label", F.col("list").alias("q_list"), F.col("tile").alias("q_tile"), F.explode("visits").alias("list")).join(F.broadcast(places), ["label", "list"])
+    # Of two tiles one asks the other, each about as often as it is asked.
+    own, other = F.struct("q_list", "q_tile"), F.struct(F.col("list").alias("q_list"), F.col("tile").alias("q_tile"))
+    even = (F.col("q_list") + F.col("q_tile") + F.col("list") + F.col("tile")) % 2 == 0
+    asked = asked.where((own == other) | ((own < other) == even))
+    asking = tiles.select("label", F.col("list").alias("q_list"), F.col("tile").alias("q_tile"), *[F.col(c).alias(f"q_{c}") for c in ("vectors", "keys", "copies")])
+    asking = asking.join(F.broadcast(asked), ["label", "q_list", "q_tile"])
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        index = sent.value
-        for b in batches:
-            for own, at, qv, qk, pv, pk, pc in zip(b["own"], b["list"], b["q_vectors"], b["q_keys"], b["vectors"], b["keys"], b["copies"]):
-                q, p = np.frombuffer(qv).reshape(-1, width), np.frombuffer(pv).reshape(-1, width)
-                qk, pk, pc = (np.frombuffer(x, np.int64) for x in (qk, pk, pc))
-                asks = np.flatnonzero(index.visits(q, np.full(len(q), own), radius)[:, at])
-                codes, errors = index.encode(p, np.full(len(p), at))
-                near = index.lookup(q[asks], at, codes) <= radius + errors + 1e-6
-                rows, columns = asks[near.any(1)], np.flatnonzero(near.any(0))
-                i, j = np.nonzero((q[rows] @ p[columns].T >= cosine) & near[near.any(1)][:, columns])
-                i, j = rows[i], columns[j]
-                other = qk[i] != pk[j]
-                i, j = i[other], j[other]
-                if not len(i):
-                    continue
-                counts = np.bincount(i, pc[j], len(q)).astype(np.int64)
-                linked = np.flatnonzero(counts)
-                nodes, at_node = np.unique(np.concatenate([qk[i], pk[j]]), return_inverse=True)
-                fa, fb = spanning_forest(at_node[:len(i)], at_node[len(i):], len(nodes))
-                yield pd.DataFrame({"a": np.append(qk[linked], nodes[fa]), "b": np.append(qk[linked], nodes[fb]),
-                                    "n": np.append(counts[linked], np.zeros(len(fa), np.int64))})
-
-    return asking.join(tiles.select("label", "list", "vectors", "keys", "copies"), ["label", "list"]).mapInPandas(compare, "a long, b long, n long")
+        for batch in batches:
+            for r in batch.itertuples(index=False):
+                q, p = Tile.read(r.q_vectors, r.q_keys, r.q_copies, width), Tile.read(r.vectors, r.keys, r.copies, width)
+                decoded = sent.value.decode(r.list, np.frombuffer(r.codes, np.uint8).reshape(len(p.keys), -1))
+                yield tile_links(q, p, decoded, np.frombuffer(r.errors), radius, cosine, (r.q_list, r.q_tile) == (r.list, r.tile))
+
+    return asking.join(tiles.drop("visits"), ["label", "list", "tile"]).mapInPandas(compare, "a long, b long, n long")
 
 
 def link_vectors(spark: SparkSession, vectors: DataFrame, cosine: float = 0.98, sample_rows: int = 8192) -> DataFrame:

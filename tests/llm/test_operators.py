@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import hashlib
 import random
 
@@ -121,6 +122,21 @@ def test_vector_links_equal_brute_force(spark):
     assert all((out[i].n_links, out[i].component_id) == (0, i) for i in range(400, 405))
 
 
+def test_vectors_travel_in_few_tiles_that_meet_once(spark, monkeypatch):
+    rng = np.random.default_rng(11)
+    base = rng.normal(size=(300, 16))
+    x = (base[np.arange(3000) % 300] + rng.normal(size=(3000, 16)) * 0.1).astype(np.float32)
+    table = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(x)], "vec_id long, embedding array<float>, label int")
+    units = x / np.linalg.norm(x.astype(float), axis=1)[:, None]
+    links = (units @ units.T >= 0.98).sum(axis=1) - 1
+    tiles = lambda: set(glob.glob(f"{spark.conf.get('spark.checkpoint.dir')}/vector-tiles-*"))
+    for size, fewest, most in ((vectors.TILE_BYTES, 1, 1), (16 * 4 * 400, 8, 40)):
+        monkeypatch.setattr(vectors, "TILE_BYTES", size)
+        before = tiles()
+        assert [r.n_links for r in vectors.link_vectors(spark, table).sort("vec_id").collect()] == links.tolist()
+        assert fewest <= spark.read.parquet(*(tiles() - before)).count() <= most
+
+
 def test_components_follow_chains(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(30) if i % 10 != 9] + [(50, 50)], "a long, b long")
     assert {(r.node, r.component) for r in components.connected_components(links).collect()} == {(i, i // 10 * 10) for i in range(30)}
