@@ -148,6 +148,30 @@ def test_network_gradients_match_finite_differences(cfg):
             assert math.isclose(g[name][idx], num, rel_tol=1e-4, abs_tol=1e-7), (name, idx, g[name][idx], num)
 
 
+@pytest.mark.parametrize("kind", ["adam", "adamw", "sgd"])
+def test_updates_of_all_parameters_at_once_follow_the_optimizer(kind):
+    rng = np.random.default_rng(2)
+    cfg = mlp.MLPConfig(optimizer=kind, weight_decay=0.01)
+    p = rng.normal(size=50)
+    m, v, want, lr = np.zeros(50), np.zeros(50), p.copy(), 0.01
+    flat_p, flat_m, flat_v, spare = p.astype(np.float32), np.zeros(50, np.float32), np.zeros(50, np.float32), np.empty(50, np.float32)
+    for t in range(1, 6):
+        g = rng.normal(size=50) * (1 if t % 2 else 0.01)
+        mlp.optimizer_step(flat_p, g.astype(np.float32), flat_m, flat_v, spare, t, lr, cfg)
+        g = g * min(1.0, 1.0 / (np.linalg.norm(g) + 1e-6))
+        if kind == "adamw":
+            want *= 1 - lr * 0.01
+        else:
+            g = g + 0.01 * want
+        if kind == "sgd":
+            m = 0.9 * m + g
+            want -= lr * m
+        else:
+            m, v = 0.9 * m + 0.1 * g, 0.999 * v + 0.001 * g * g
+            want -= lr * m / (1 - 0.9 ** t) / (np.sqrt(v / (1 - 0.999 ** t)) + 1e-8)
+    assert np.abs(flat_p - want).max() < 1e-5
+
+
 def test_short_training_run_learns_and_keeps_best_epoch(spark, sf001, tmp_path):
     prepared, _ = jobs.prepared_v2(spark, sf001, str(tmp_path / "prepared"))
     cfg = mlp.MLPConfig(hidden=(64, 32), dropout=0.1, batch_size=64, epochs=4, patience=10, run_name="t")
