@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import threading
 
 import numpy as np
 import pandas as pd
@@ -172,6 +173,15 @@ def test_updates_of_all_parameters_at_once_follow_the_optimizer(kind):
     assert np.abs(flat_p - want).max() < 1e-5
 
 
+def test_configurations_train_at_the_same_time(spark, sf0001, tmp_path, monkeypatch):
+    both = threading.Barrier(2, timeout=120)
+    train = training.train_network
+    monkeypatch.setattr(training, "train_network", lambda *args: (both.wait(), train(*args))[1])
+    configs = [mlp.MLPConfig(hidden=(4,), batch_size=64, epochs=n, run_name=f"t{n}") for n in (2, 1)]
+    got = training.training_sweep(spark, sf0001, str(tmp_path / "sweep"), configs).collect()
+    assert {(r.run_name, r.epochs) for r in got} == {("t2", 2), ("t1", 1)}
+
+
 def test_short_training_run_learns_and_keeps_best_epoch(spark, sf001, tmp_path):
     prepared, _ = jobs.prepared_v2(spark, sf001, str(tmp_path / "prepared"))
     cfg = mlp.MLPConfig(hidden=(64, 32), dropout=0.1, batch_size=64, epochs=4, patience=10, run_name="t")
