@@ -7,20 +7,21 @@ gives a zero variance and a NULL result.
 Spearman must rank again for every pair after dropping that pair's missing
 rows.  A pair's row set depends only on which of its columns can be missing,
 its *mask*.  Each row carries a validity signature (a bit per nullable
-column); value counts by ``(column, value, signature)`` give the counts
-under every mask without touching rows again, and running totals turn them into
-mid-ranks.  Rows are then taken apart into cells, the cells meet the ranks of
-their values in one join for all columns, and each row is put together again.
+column), so one count of the values gives their counts under every mask, and
+running totals turn them into mid-ranks.  Columns with few values look their ranks
+up in small broadcast tables.  Only the cells of the others leave their rows, meet
+the ranks of their values in one join for all columns, and return to their rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
 from itertools import combinations_with_replacement
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions import preset
@@ -30,6 +31,8 @@ from riskloom.functions.ordered import running_totals
 #: A value held by more than this share of a column's rows is ranked by a broadcast table, which
 #: has at most as many rows as fit into 1, so that no task gets all rows of a common value.
 COMMON_SHARE = 0.001
+#: A column with about this many values or fewer is ranked by a broadcast table as a whole.
+FEW_VALUES = 10_000
 
 
 def all_pairs(columns: Sequence[str]) -> list[tuple[str, str]]:
@@ -40,8 +43,9 @@ class _Masks:
     """Masks of the pairs: the set of a pair's columns that can be missing."""
 
     def __init__(self, vals: DataFrame, columns: Sequence[str], pairs: Sequence[tuple[str, str]]):
-        miss = vals.selectExpr(*[f"count_if({quoted(c)} IS NULL) AS {quoted(c)}" for c in columns]).first()
-        self.nullable = [c for c in columns if miss[c] > 0]
+        found = vals.selectExpr(*[f"count_if({quoted(c)} IS NULL)" for c in columns], *[f"approx_count_distinct({quoted(c)})" for c in columns]).first()
+        self.nullable = [c for c, missing in zip(columns, found) if missing > 0]
+        self.few = [c for c, values in zip(columns, found[len(columns):]) if values <= FEW_VALUES]
         self.bit = {c: 1 << i for i, c in enumerate(self.nullable)}
         self.pairs = list(pairs)
         self.masks_for: dict[str, list[int]] = {}
@@ -128,39 +132,64 @@ def corr_pearson(df: DataFrame, columns: Sequence[str] = preset.PROFILE_COLUMNS,
     return _correlate(vals, pairs, columns, {0: {c: c for c in columns}}, lambda a, b: 0)
 
 
+def _cells(rows: DataFrame, columns: dict[str, int], *keep: str) -> DataFrame:
+    cell = F.explode(F.array(*[F.struct(F.lit(i).alias("c"), F.col(quoted(c)).alias("v")) for c, i in columns.items()])).alias("cell")
+    return rows.select(*keep, cell).select(*keep, "cell.*")
+
+
+def _ranks(rows: DataFrame, columns: dict[str, int], masks: Sequence[int]) -> DataFrame:
+    """``_c, _v, r<mask>..., common``: mid-ranks of every value of numbered columns under every mask."""
+    weights = [f"n{m}" for m in masks]
+    counts = _cells(rows, columns, "_sig").where("v is not null").groupBy("c", "v").agg(
+        *[F.count_if(F.col("_sig").bitwiseAND(F.lit(m)) == m).alias(n) for m, n in zip(masks, weights)])
+    ranked = running_totals(counts, ["c"], "v", weights)
+    common = reduce(Column.__or__, [F.col(n) > F.col(f"{n}_total") * COMMON_SHARE for n in weights])
+    return ranked.select(F.col("c").alias("_c"), F.col("v").alias("_v"), *[(F.col(f"{n}_before") + (F.col(n) + 1) / F.lit(2.0)).alias(f"r{m}") for m, n in zip(masks, weights)],
+                         common.alias("common"))
+
+
+def _with_joined_ranks(rows: DataFrame, few: Sequence[str], many: dict[str, int], masks: Sequence[int]) -> DataFrame:
+    """``_sig``, the columns ``few`` and a column ``ranks<number>`` of ranks under every mask for each of ``many``."""
+    names = [f"r{m}" for m in masks]
+    ranks = _ranks(rows, many, masks)
+    common = ranks.where("common").select(F.col("_c").alias("c"), F.col("_v").alias("v"), F.struct(*names).alias("of_common"))
+    # The rest of a row travels with its first cell.
+    first = min(many.values())
+    rest = F.struct("_sig", *[F.col(quoted(c)) for c in few]).alias("rest")
+    cells = _cells(rows.select(F.monotonically_increasing_id().alias("line"), rest, *[F.col(quoted(c)) for c in many]), many, "line", "rest")
+    cells = cells.where((F.col("c") == first) | F.col("v").isNotNull()).withColumn("rest", F.when(F.col("c") == first, F.col("rest")))
+    cells = cells.join(F.broadcast(common), ["c", "v"], "left")
+    # Cells without a value or with a common one need no other ranks and are spread over all tasks.
+    done = F.col("of_common").isNotNull() | F.col("v").isNull()
+    cells = cells.withColumns({"at_c": F.when(done, -1 - F.col("line")).otherwise(F.col("c")), "at_v": F.when(done, 0.0).otherwise(F.col("v"))})
+    cells = cells.join(ranks.where("not common"), (F.col("at_c") == F.col("_c")) & (F.col("at_v") == F.col("_v")), "left")
+    # Dealt out by line before grouping, since a partial group is a whole row wide for every cell.
+    cells = cells.select("line", "c", "rest", *[F.coalesce(F.col(f"of_common.{r}"), F.col(r)).alias(r) for r in names]).repartition("line")
+    lines = cells.groupBy("line").agg(F.first("rest", ignorenulls=True).alias("rest"), *[F.first(F.when(F.col("c") == i, F.struct(*names)), ignorenulls=True).alias(f"ranks{i}") for i in many.values()])
+    return lines.select("rest.*", *[f"ranks{i}" for i in many.values()])
+
+
 def corr_spearman(df: DataFrame, columns: Sequence[str] = preset.PROFILE_COLUMNS,
                   pairs: Sequence[tuple[str, str]] | None = None) -> DataFrame:
     """Spearman correlation per ordered pair, ranks recomputed per pair's rows."""
     pairs = list(pairs) if pairs is not None else all_pairs(columns)
     vals = df.select(*[clean_col(df, c).cast("double").alias(c) for c in columns])
     masks = _Masks(vals, columns, pairs)
-    used = [c for c in columns if c in masks.masks_for]
+    used = {c: i for i, c in enumerate(c for c in columns if c in masks.masks_for)}
     all_masks = sorted({m for ms in masks.masks_for.values() for m in ms})
     rows = vals.selectExpr("*", f"{masks.signature()} AS _sig")
-    cell = F.explode(F.array(*[F.struct(F.lit(i).alias("c"), F.col(quoted(c)).alias("v")) for i, c in enumerate(used)])).alias("cell")
-
-    # Counts per (column, value) under every mask the column takes part in, then mid-ranks.
-    by_sig = rows.select("_sig", cell).select("_sig", "cell.*").where("v is not null").groupBy("c", "v", "_sig").agg(F.count("*").alias("_n"))
-    col_masks = F.create_map(*[x for i, c in enumerate(used) for x in (F.lit(i), F.array(*[F.lit(m) for m in masks.masks_for[c]]))])
-    under = by_sig.select("c", "v", "_sig", "_n", F.explode(col_masks[F.col("c")]).alias("m")).where("(_sig & m) = m")
-    ranked = running_totals(under.groupBy("m", "c", "v").agg(F.sum("_n").alias("_cnt")), ["m", "c"], "v", ["_cnt"])
-    rank = F.col("_cnt_before") + (F.col("_cnt") + 1) / F.lit(2.0)
-    ranks = ranked.groupBy(F.col("c").alias("_c"), F.col("v").alias("_v")).agg(
-        *[F.max(F.when(F.col("m") == m, rank)).alias(f"r{m}") for m in all_masks], F.max(F.col("_cnt") > F.col("_cnt_total") * COMMON_SHARE).alias("common"))
-    names = [f"r{m}" for m in all_masks]
-    common = ranks.where("common").select(F.col("_c").alias("c"), F.col("_v").alias("v"), F.struct(*names).alias("of_common"))
-
-    # One join for the cells of all columns.  Cells of common values have their ranks already and are spread over all tasks.
-    numbered = rows.withColumn("line", F.monotonically_increasing_id())
-    cells = numbered.select("line", "_sig", cell).select("line", "_sig", "cell.*").where("v is not null")
-    cells = cells.join(F.broadcast(common), ["c", "v"], "left")
-    done = F.col("of_common").isNotNull()
-    cells = cells.withColumns({"at_c": F.when(done, -1 - F.col("line")).otherwise(F.col("c")), "at_v": F.when(done, 0.0).otherwise(F.col("v"))})
-    cells = cells.join(ranks.where("not common"), (F.col("at_c") == F.col("_c")) & (F.col("at_v") == F.col("_v")), "left")
+    few, many = ({c: i for c, i in used.items() if (c in masks.few) == small} for small in (True, False))
+    wide = _with_joined_ranks(rows, list(few), many, all_masks) if many else rows
+    if few:
+        ranks = _ranks(rows, few, all_masks).drop("common").toPandas()
+        for c, i in few.items():
+            own = ranks[ranks["_c"] == i].drop(columns="_c")
+            table = df.sparkSession.createDataFrame(own if len(own) else [], ", ".join(f"{n} double" for n in own.columns))
+            table = table.select(F.col("_v").alias(f"v{i}"), F.struct(*[f"r{m}" for m in all_masks]).alias(f"ranks{i}"))
+            wide = wide.join(F.broadcast(table), F.col(quoted(c)) == F.col(f"v{i}"), "left")
+    groups = {m: {c: f"{i}_{m}" for c, i in used.items() if m in masks.masks_for[c]} for m in all_masks}
     inside = {m: F.col("_sig").bitwiseAND(F.lit(m)) == m for m in all_masks}
-    groups = {m: {c: f"{i}_{m}" for i, c in enumerate(used) if m in masks.masks_for[c]} for m in all_masks}
-    wide = cells.groupBy("line").agg(*[
-        F.max(F.when((F.col("c") == used.index(c)) & inside[m], F.coalesce(F.col(f"of_common.r{m}"), F.col(f"r{m}")))).alias(name) for m, by in groups.items() for c, name in by.items()])
+    wide = wide.select(*[F.when(inside[m], F.col(f"ranks{used[c]}.r{m}")).alias(name) for m, by in groups.items() for c, name in by.items()])
     return _correlate(wide, pairs, columns, groups, masks.of)
 
 
