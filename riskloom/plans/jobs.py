@@ -187,10 +187,12 @@ def outlier_correlation_report(spark: SparkSession, tables_dir: str, out_dir: st
     """
     out = _out(spark, out_dir, "outliers")
     a = _applicants(spark, tables_dir)
-    a = prepare.random_category(a, preset.SEX_SEED_TRAIN).withColumn("sex_num", prepare.encode_binary(F.col("sex")))
     tails = _write(profile.tail_quantiles(a), f"{out}/tail_quantiles")
     _write(profile.severe_outliers(a, tails=tails), f"{out}/severe_outliers")
     cols = [*preset.PROFILE_COLUMNS, "sex_num"]
+    # Drawing the sex deals all lines out anew, so it is done once for both matrices.
+    a = prepare.random_category(a, preset.SEX_SEED_TRAIN).withColumn("sex_num", prepare.encode_binary(F.col("sex")))
+    a = _write(a.select(*cols), f"{out}/lines")
     parts = []
     for method, fn in (("pearson", correlation.corr_pearson), ("spearman", correlation.corr_spearman)):
         m = _write(fn(a, cols), f"{out}/corr_{method}")
