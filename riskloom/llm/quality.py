@@ -34,6 +34,8 @@ ORDER = 5
 #: Runs that a task holds at once, and runs that pass through the Spark driver at once.
 SHARD_GRAMS = 4_000_000
 PART_GRAMS = 400_000
+#: Up to this many trusted ids are sent to all tasks, so that texts stay where they are read; more are joined by shuffling the texts.
+SENT_IDS = 10_000_000
 #: Characters that are counted or scored at once.
 PIECE = 1 << 17
 START = "\x02"
@@ -232,6 +234,8 @@ def score_quality(spark: SparkSession, docs: DataFrame, trusted: DataFrame, quan
     """``doc_id, lang, perplexity, threshold, kept`` for every row of ``docs`` (``doc_id, text, lang``); ``trusted`` lists trusted ids."""
     ship_package(spark)
     trusted = trusted.select("doc_id").where("doc_id is not null").distinct().withColumn("trusted", F.lit(True))
+    if trusted.count() <= SENT_IDS:
+        trusted = F.broadcast(trusted)
     marked = docs.select("doc_id", "text", "lang", F.xxhash64("doc_id", "text", "lang").alias("row")).join(trusted, "doc_id", "left")
     held = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
     model = train_model(marked.where(F.col("trusted") & ~held))

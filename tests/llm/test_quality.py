@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 import pandas as pd
+import pytest
 
 from riskloom.llm import quality
 
@@ -83,3 +84,22 @@ def test_perplexity_and_decisions_equal_plain_model_in_one_shard_and_in_many(spa
                 assert rows[i].perplexity is None and not rows[i].kept
         assert not rows[100].kept
     assert quality.score_quality(spark, docs.limit(0), trusted).count() == 0
+
+
+def test_texts_are_not_shuffled_to_find_the_trusted_ones(spark, monkeypatch):
+    class Seen(Exception):
+        pass
+
+    def look(trusted):
+        raise Seen(trusted._jdf.queryExecution().executedPlan().toString())
+
+    monkeypatch.setattr(quality, "train_model", look)
+    docs = spark.createDataFrame([(i, f"text {i}", "en") for i in range(20)], "doc_id long, text string, lang string")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with more ids than Spark sends by itself
+    try:
+        with pytest.raises(Seen) as plan:
+            quality.score_quality(spark, docs, docs.select("doc_id").where("doc_id % 2 = 0"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in str(plan.value) and "SortMergeJoin" not in str(plan.value)
