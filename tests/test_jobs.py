@@ -8,6 +8,7 @@ import threading
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -215,6 +216,30 @@ def test_weight_averaging_tree_equals_direct_average(spark):
         assert math.isclose(got[c]["steps"], (steps * n).sum() / n.sum(), rel_tol=1e-12)
 
 
+def test_few_models_are_averaged_by_their_rows():
+    cfg = mlp.MLPConfig(hidden=(3,))
+    state = mlp.new_state(2, cfg, 1.0)
+    size = 3 * len(state["params"])
+    models, n, steps = np.random.default_rng(4).normal(size=(3, size)), np.array([5.0, 1.0, 2.0]), np.array([4.0, 1.0, 2.0])
+    parts = [(c, n[k], steps[k], models[k, c * 20:(c + 1) * 20]) for k in range(3) for c in range(-(-size // 20))]
+    merged = mlp.merge_update(state, pa.table(dict(zip(("chunk", "n", "steps", "vals"), map(list, zip(*parts))))), 2, cfg)
+    assert np.allclose(np.concatenate([merged[k] for k in ("params", "m", "v")]), n @ models / n.sum(), rtol=1e-12)
+    assert merged["t"] == 3
+
+
+def test_weights_of_unused_units_do_not_become_subnormal():
+    cfg = mlp.MLPConfig(hidden=(16, 8), dropout=0.0, weight_decay=0.0)
+    rng = np.random.default_rng(5)
+    x, y = rng.normal(size=(480, 3)), rng.integers(0, 2, 480).astype(float)
+    state = mlp.new_state(3, cfg, 1.0)
+    params = mlp.param_layout(3, cfg).split(state["params"])
+    # A unit that no row switches on, whose weights and their moments have decayed.
+    params["b0"][0], params["W0"][0], params["W1"][:, 0] = -1e3, 1e-39, 1e-39
+    state["m"] = np.where(state["params"] == 1e-39, 1e-40, 0.0)
+    flat = np.abs(mlp.train_rows(x, y, state, cfg, 3, rng)[0])
+    assert not ((flat > 0) & (flat < np.finfo(np.float32).tiny)).any()
+
+
 def test_record_run_history_keeps_runs_and_collapses_repeats(spark, odd, tmp_path):
     out = str(tmp_path / "store")
     before = spark.conf.get("spark.sql.mapKeyDedupPolicy")
