@@ -91,14 +91,16 @@ def eigenvectors(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     scale = np.trace(matrix) or 1
     a = matrix / scale
     x = np.linalg.eigh(a.astype(np.float32))[1]
-    for precision, enough in ((np.float64, len(x) * np.finfo(np.float64).eps), (np.longdouble, np.finfo(np.float64).eps)):
-        x, a_p = x.astype(precision), a.astype(precision)
+    for precision in (np.float64, np.longdouble):
+        x, a_p, enough = x.astype(precision), a.astype(precision), len(x) * np.finfo(precision).eps
         for _ in range(MOST_CORRECTIONS):
             r, s = np.eye(len(x), dtype=precision) - x.T @ x, x.T @ a_p @ x
             values = np.diag(s) / (1 - np.diag(r))
             if max(np.abs(r).max(), np.abs(s - np.diag(np.diag(s))).max()) < enough:
                 break
             x = _corrected(a_p, x, r, s, values)
+    # The last correction may have turned vectors within a cluster.
+    values = np.diag(x.T @ a_p @ x) / np.diag(x.T @ x)
     order = np.argsort(-values, kind="stable")
     return values[order] * scale, x[:, order]
 
